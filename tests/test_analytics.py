@@ -27,3 +27,40 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def _brute_previous(rows):
+    """Previous distinct row per group by (ts, id), computed in plain Python."""
+    by_group = {}
+    for g, t, i in set(rows):
+        by_group.setdefault(g, []).append((t, i))
+    out = {}
+    for g, items in by_group.items():
+        items.sort()
+        for k, (t, i) in enumerate(items):
+            out[i] = items[k - 1] if k else None
+    return out
+
+
+def test_previous_row_matches_brute_force_across_buckets(spark):
+    """Copies at bucket ends, empty buckets and ties on time all resolve exactly."""
+    import datetime as dt
+
+    from wardbook.operators.sequence import with_previous
+
+    base = dt.datetime(2020, 1, 1)
+    rows = []
+    for i in range(1, 400):
+        g = i % 3 if i % 5 else 0  # group 0 is hot
+        t = base + dt.timedelta(days=(i * 7) % 300, hours=i % 5)
+        rows.append((g, t, i))
+    # Copies, including of a bucket's last row, and a tie on time.
+    rows += [rows[10], rows[10], rows[57], (0, rows[3][1], 1000)]
+    df = spark.createDataFrame(rows, "g bigint, t timestamp, i bigint")
+    for bucket_days in (1, 7, 32, 400):
+        got = {
+            r["i"]: (None if r["prev_id"] is None else (r["prev_ts"], r["prev_id"]))
+            for r in with_previous(df, "g", "t", "i", bucket_days).collect()
+        }
+        want = _brute_previous(rows)
+        assert got == want, bucket_days

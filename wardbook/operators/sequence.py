@@ -2,10 +2,13 @@
 
 A window partitioned by patient alone sends every admission of one patient to
 one task, and a frequent patient (or any hot key) can hold a large share of
-all rows.  These operators split each group into time buckets, scan each
-(group, bucket) slice in its own window, and stitch slices together through a
-small per-bucket summary: one row per (group, bucket), so even the hottest
-group contributes only as many summary rows as it has non-empty buckets.
+all rows.  These operators split each group into time buckets and scan each
+(group, bucket) slice in its own window.  The last row of every slice then
+forms a small table (one row per non-empty slice, so even the hottest group
+contributes only as many rows as it has buckets), which a second window over
+buckets turns into "what came before this slice".  A join on (group, bucket)
+stitches the two back together.  The big input is shuffled once; Spark reuses
+that shuffle for the per-slice table.
 
 All operators assume that rows sharing an ``id`` are copies: identical in the
 group, time and every other column.  Copies end up next to each other in the
@@ -23,8 +26,30 @@ DEFAULT_BUCKET_DAYS = 32
 
 
 def time_bucket(ts: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
-    """Bucket number of a timestamp; monotone in time."""
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_days * MICROS_PER_DAY)).cast("bigint")
+    """Bucket number of a timestamp; non-decreasing in time."""
+    micros = F.unix_micros(F.col(ts))
+    width = F.lit(bucket_days * MICROS_PER_DAY)
+    return ((micros - F.pmod(micros, width)) / width).cast("bigint")
+
+
+def _slices(df: DataFrame, group: str, ts: str, id_col: str, bucket_days: int) -> DataFrame:
+    """Scan every (group, bucket) slice in (ts, id) order; drop copies.
+
+    Adds ``_bucket``, ``_lag_id``, ``_lag_ts`` and ``_is_last`` (the slice's
+    final row, which may be a copy).
+    """
+    b = df.withColumn("_bucket", time_bucket(ts, bucket_days))
+    slice_w = Window.partitionBy(group, "_bucket").orderBy(ts, id_col)
+    return (
+        b.withColumn("_lag_id", F.lag(id_col).over(slice_w))
+        .withColumn("_lag_ts", F.lag(ts).over(slice_w))
+        .withColumn("_is_last", F.lead(id_col).over(slice_w).isNull())
+    )
+
+
+def _drop_copies(scanned: DataFrame, id_col: str) -> DataFrame:
+    """A copy directly follows its original in the slice order; keep the first."""
+    return scanned.where(F.col("_lag_id").isNull() | (F.col("_lag_id") != F.col(id_col)))
 
 
 def with_previous(
@@ -38,28 +63,22 @@ def with_previous(
 
     The previous row is the one immediately before in the group's order by
     (``ts``, ``id_col``), looking back across any number of buckets.  Both
-    columns are NULL for a group's first row.  Also keeps ``_bucket`` for
-    callers that scan again with the same partitioning.
+    columns are NULL for a group's first row.  ``_bucket`` is kept for callers
+    that scan again with the same partitioning.
     """
-    b = df.withColumn("_bucket", time_bucket(ts, bucket_days))
-    slice_w = Window.partitionBy(group, "_bucket").orderBy(ts, id_col)
-    scanned = (
-        b.withColumn("_lag_id", F.lag(id_col).over(slice_w))
-        .withColumn("_lag_ts", F.lag(ts).over(slice_w))
-        # A copy directly follows its original; keep the first.
-        .where(F.col("_lag_id").isNull() | (F.col("_lag_id") != F.col(id_col)))
+    slices = _slices(df, group, ts, id_col, bucket_days)
+    scanned = _drop_copies(slices, id_col)
+    last = slices.where("_is_last").select(
+        group, "_bucket", F.struct(F.col(ts).alias("t"), F.col(id_col).alias("i")).alias("_last")
     )
-    # Last row of each non-empty bucket, then the previous bucket's last row.
-    last = b.groupBy(group, "_bucket").agg(F.max(F.struct(F.col(ts).alias("t"), F.col(id_col).alias("i"))).alias("_last"))
     carry = (
         last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(group).orderBy("_bucket")))
         .where(F.col("_carry").isNotNull())
         .select(group, "_bucket", "_carry")
     )
-    joined = scanned.join(carry, [group, "_bucket"], "left")
     first_in_slice = F.col("_lag_id").isNull()
-    return joined.select(
-        *[c for c in df.columns],
+    return scanned.join(carry, [group, "_bucket"], "left").select(
+        *df.columns,
         "_bucket",
         F.when(first_in_slice, F.col("_carry.i")).otherwise(F.col("_lag_id")).alias("prev_id"),
         F.when(first_in_slice, F.col("_carry.t")).otherwise(F.col("_lag_ts")).alias("prev_ts"),
@@ -72,7 +91,7 @@ def within_gap(prev_ts: str, ts: str, max_days: int) -> Column:
     return F.coalesce(gap <= F.lit(max_days * MICROS_PER_DAY), F.lit(False))
 
 
-def with_episode_start(
+def with_episode(
     df: DataFrame,
     group: str,
     ts: str,
@@ -90,18 +109,21 @@ def with_episode_start(
     prev = with_previous(df, group, ts, id_col, bucket_days).withColumn(
         "is_start", ~within_gap("prev_ts", ts, max_gap_days)
     )
-    start_struct = F.when(F.col("is_start"), F.struct(F.col(ts).alias("t"), F.col(id_col).alias("i")))
-    slice_w = (
-        Window.partitionBy(group, "_bucket").orderBy(ts, id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start_id = F.when(F.col("is_start"), F.col(id_col))
+    running = Window.partitionBy(group, "_bucket").orderBy(ts, id_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    scanned = prev.withColumn("_slice_start", F.last(start_id, ignorenulls=True).over(running)).withColumn(
+        "_is_last", F.lead(id_col).over(Window.partitionBy(group, "_bucket").orderBy(ts, id_col)).isNull()
+    )
+    # The latest start seen up to the end of each slice, carried to later slices.
+    ends = scanned.where("_is_last").select(group, "_bucket", "_slice_start")
+    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.withColumn("_carry_start", F.last("_slice_start", ignorenulls=True).over(earlier)).select(
+        group, "_bucket", "_carry_start"
+    )
+    return (
+        scanned.join(carry, [group, "_bucket"], "left")
+        .withColumn("episode_id", F.coalesce(F.col("_slice_start"), F.col("_carry_start")))
+        .drop("_slice_start", "_carry_start", "_is_last")
     )
-    scanned = prev.withColumn("_slice_start", F.last(start_struct, ignorenulls=True).over(slice_w))
-    # Latest start of each bucket, carried forward to later buckets.
-    bucket_starts = prev.groupBy(group, "_bucket").agg(F.max(start_struct).alias("_bucket_start"))
-    carry_w = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = bucket_starts.withColumn(
-        "_carry_start", F.last("_bucket_start", ignorenulls=True).over(carry_w)
-    ).select(group, "_bucket", "_carry_start")
-    joined = scanned.join(carry, [group, "_bucket"], "left")
-    return joined.withColumn(
-        "episode_id", F.coalesce(F.col("_slice_start.i"), F.col("_carry_start.i"))
-    ).drop("_slice_start", "_carry_start")
