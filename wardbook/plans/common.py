@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 def distinct_admissions(admission: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Admissions with repeated loads removed: one row per ``admission_id``.
 
-    Rows sharing an ``admission_id`` are whole-row copies, so keeping any one
-    is exact.  Only ``cols`` (plus the id) are carried through the shuffle.
+    Rows sharing an ``admission_id`` are whole-row copies, so a ``distinct``
+    over the projected columns is exact.  Unlike ``dropDuplicates`` on the id
+    (a sort-based aggregate of ``first`` values), it is a hash aggregate with
+    map-side combining, and only ``cols`` (plus the id) are shuffled.
     """
     keep = ["admission_id"] + [c for c in (cols or admission.columns) if c != "admission_id"]
-    return admission.select(*keep).dropDuplicates(["admission_id"])
+    return admission.select(*keep).distinct()
 
 
 def money_sum(c: str | Column) -> Column:

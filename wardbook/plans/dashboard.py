@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import floor_days_between, weekday_name
-from wardbook.operators.quantiles import exact_quantiles
+from wardbook.operators.quantiles import box_stats
 from wardbook.plans.common import money_sum, top_k
 from wardbook.plans.star import WIDE_ADMISSIONS_SQL as _WIDE_SQL
 from wardbook.plans.star import WIDE_COLUMNS, wide_admissions
@@ -203,39 +203,7 @@ def billing_box_stats_of(w: DataFrame) -> DataFrame:
     bills = w.select("display_type", "billing_amount").where(
         F.col("display_type").isNotNull() & F.col("billing_amount").isNotNull()
     )
-    q = exact_quantiles(bills, "display_type", "billing_amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    fences = q.select(
-        "display_type",
-        (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("_lo_fence"),
-        (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("_hi_fence"),
-    )
-    # One fence row per type joins back to the bills; the aggregate combines map-side.
-    b = F.col("billing_amount").cast("double")
-    whiskers = (
-        bills.join(fences, "display_type", "inner")
-        .groupBy("display_type")
-        .agg(
-            F.min(F.when(b >= F.col("_lo_fence"), b)).alias("lower_whisker"),
-            F.max(F.when(b <= F.col("_hi_fence"), b)).alias("upper_whisker"),
-        )
-    )
-    outliers = (
-        bills.join(whiskers, "display_type", "inner")
-        .groupBy("display_type")
-        .agg(
-            F.count_if(
-                (F.col("billing_amount").cast("double") < F.col("lower_whisker"))
-                | (F.col("billing_amount").cast("double") > F.col("upper_whisker"))
-            ).alias("outliers")
-        )
-    )
-    return (
-        q.join(whiskers, "display_type", "inner")
-        .join(outliers, "display_type", "inner")
-        .select(
-            "display_type", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "outliers"
-        )
-    )
+    return box_stats(bills, "display_type", "billing_amount")
 
 
 def histogram_width(lo: F.Column, hi: F.Column, bins: int = 20) -> F.Column:
