@@ -398,3 +398,154 @@ SELECT CAST(date_trunc('month', timezone('UTC', f.date_of_admission)) AS DATE) A
 FROM f JOIN wh_hospital h ON h.hospital_id = f.hospital_id
 GROUP BY 1, 2
 """
+
+
+# --------------------------------------------------------------------------
+# Episodes and per-patient history
+# --------------------------------------------------------------------------
+
+
+def group_episodes(admission: DataFrame, max_days: int = READMISSION_DAYS) -> DataFrame:
+    """One row per episode: stays of a patient that follow each other within ``max_days``."""
+    from wardbook.operators.sequence import with_episode
+
+    adm = admission.select("admission_id", "patient_id", "date_of_admission", "billing_amount")
+    ep = with_episode(adm, "patient_id", "date_of_admission", "admission_id", max_days)
+    # Partial aggregation combines each episode map-side, even for a frequent patient.
+    return ep.groupBy("patient_id", F.col("episode_id").alias("first_admission_id")).agg(
+        F.min("date_of_admission").alias("first_admission"),
+        F.max("date_of_admission").alias("last_admission"),
+        F.count(F.lit(1)).alias("admissions"),
+        money_sum("billing_amount").alias("total_billing"),
+    )
+
+
+def readmission_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's admissions grouped into episodes of stays within 30 days of each other."""
+    return group_episodes(read_table(spark, root, "wh_admission"))
+
+
+READMISSION_EPISODES_SQL = """
+WITH a AS (SELECT DISTINCT admission_id, patient_id, date_of_admission, billing_amount FROM wh_admission),
+l AS (
+  SELECT *, lag(date_of_admission) OVER (
+    PARTITION BY patient_id ORDER BY date_of_admission, admission_id) AS prev
+  FROM a),
+s AS (
+  SELECT *, CASE WHEN prev IS NULL OR epoch_us(date_of_admission) - epoch_us(prev) > 30 * 86400000000
+                 THEN 1 ELSE 0 END AS is_start
+  FROM l),
+e AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY patient_id ORDER BY date_of_admission, admission_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+  FROM s)
+SELECT patient_id, arg_min(admission_id, (date_of_admission, admission_id)) AS first_admission_id,
+       min(date_of_admission) AS first_admission, max(date_of_admission) AS last_admission,
+       count(*) AS admissions, CAST(sum(billing_amount) AS DECIMAL(22,2)) AS total_billing
+FROM e GROUP BY patient_id, ep
+"""
+
+
+def summarize_patient_history(admission: DataFrame, patient: DataFrame, max_days: int = READMISSION_DAYS) -> DataFrame:
+    adm = admission.select("admission_id", "patient_id", "date_of_admission", "discharge_date", "billing_amount")
+    flagged = flag_readmissions(adm, max_days)
+    per_patient = flagged.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("admissions"),
+        F.min("date_of_admission").alias("first_admission"),
+        F.max("date_of_admission").alias("last_admission"),
+        money_sum("billing_amount").alias("total_billing"),
+        F.count_if("is_readmission").alias("readmissions"),
+        F.avg(floor_days_between("date_of_admission", "discharge_date")).alias("avg_los"),
+    )
+    return per_patient.join(patient.select("patient_id", "name"), "patient_id", "inner").select(
+        "patient_id", "name", "admissions", "first_admission", "last_admission", "total_billing", "readmissions", "avg_los"
+    )
+
+
+def patient_history_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient: admissions, first and last dates, spending, readmissions and average stay."""
+    return summarize_patient_history(read_table(spark, root, "wh_admission"), read_table(spark, root, "wh_patient"))
+
+
+PATIENT_HISTORY_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT admission_id, patient_id, date_of_admission, discharge_date, billing_amount
+           FROM wh_admission),
+l AS (
+  SELECT *, lag(date_of_admission) OVER (
+    PARTITION BY patient_id ORDER BY date_of_admission, admission_id) AS prev
+  FROM a)
+SELECT l.patient_id, p.name, count(*) AS admissions, min(date_of_admission) AS first_admission,
+       max(date_of_admission) AS last_admission, CAST(sum(billing_amount) AS DECIMAL(22,2)) AS total_billing,
+       count(*) FILTER (WHERE epoch_us(date_of_admission) - epoch_us(prev) <= 30 * 86400000000) AS readmissions,
+       avg(floor((epoch_us(discharge_date) - epoch_us(date_of_admission)) / 86400000000.0)) AS avg_los
+FROM l JOIN wh_patient p ON p.patient_id = l.patient_id
+GROUP BY l.patient_id, p.name
+"""
+
+
+# --------------------------------------------------------------------------
+# Estimates for very large warehouses
+# --------------------------------------------------------------------------
+
+
+def estimate_patients_by_hospital(admission: DataFrame, hospital: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact admissions and a HyperLogLog++ estimate of distinct patients per hospital.
+
+    The sketch is merged map-side, so a hot hospital costs one small register
+    array per task instead of its set of patient ids.
+    """
+    return (
+        admission.select("admission_id", "patient_id", "hospital_id")
+        .join(hospital, "hospital_id", "inner")
+        .groupBy("hospital_name")
+        .agg(
+            F.count_distinct("admission_id").alias("admissions"),
+            F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate"),
+        )
+    )
+
+
+def approx_distinct_patients_by_hospital(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct patients per hospital, estimated cheaply, with exact admission counts."""
+    return estimate_patients_by_hospital(read_table(spark, root, "wh_admission"), read_table(spark, root, "wh_hospital"))
+
+
+def estimate_billing_quartiles(admission: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Quartiles of bills per admission type from a mergeable quantile sketch.
+
+    ``percentile_approx`` returns bills that occur in the data, with a rank
+    error of at most n / ``accuracy``.
+    """
+    adm = distinct_admissions(admission, ["admission_type", "billing_amount"]).where(
+        F.col("billing_amount").isNotNull()
+    )
+    q = F.percentile_approx(F.col("billing_amount").cast("double"), [0.25, 0.5, 0.75], accuracy)
+    return adm.groupBy("admission_type").agg(F.count(F.lit(1)).alias("bills"), q.alias("_q")).select(
+        "admission_type",
+        "bills",
+        F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("q3"),
+    )
+
+
+def approx_billing_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Billing quartiles per admission type within a 1% rank error."""
+    return estimate_billing_quartiles(read_table(spark, root, "wh_admission"))
+
+
+def busiest_doctors(admission: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` doctors with the most distinct admissions, in one scan.
+
+    Counting distinct admission ids per doctor needs no separate dedup pass:
+    Spark's two-level aggregate drops copies map-side and ships only distinct
+    (doctor, admission) pairs, then the top ``n`` is taken from the small
+    per-doctor table.  The counts are exact, so they meet any error bound.
+    """
+    per_doctor = admission.groupBy("doctor_id").agg(F.count_distinct("admission_id").alias("admissions_estimate"))
+    return top_k(per_doctor, n, [F.desc("admissions_estimate"), F.asc("doctor_id")])
+
+
+def approx_top_doctors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest doctors by admissions."""
+    return busiest_doctors(read_table(spark, root, "wh_admission"))
