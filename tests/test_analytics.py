@@ -1,4 +1,4 @@
-"""Warehouse analytics against DuckDB reference SQL, on clean and odd tables."""
+"""Warehouse analytics against the same questions in DuckDB SQL, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -19,12 +19,13 @@ CASES = [
     (A.patients_by_condition, A.PATIENTS_BY_CONDITION_SQL),
     (A.insurance_usage, A.INSURANCE_USAGE_SQL),
     (A.monthly_readmission_rate, A.MONTHLY_READMISSION_RATE_SQL),
+    (A.readmission_rate_by_condition, A.READMISSION_RATE_BY_CONDITION_SQL),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_duckdb_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 
@@ -64,3 +65,19 @@ def test_previous_row_matches_brute_force_across_buckets(spark):
         }
         want = _brute_previous(rows)
         assert got == want, bucket_days
+
+
+def test_running_count_matches_brute_force(spark):
+    import datetime as dt
+
+    from wardbook.operators.sequence import with_previous, with_running_count
+
+    base = dt.datetime(2021, 1, 1)
+    rows = [(i % 4 if i % 3 else 0, base + dt.timedelta(days=(i * 11) % 500), i) for i in range(1, 300)]
+    df = spark.createDataFrame(rows, "g bigint, t timestamp, i bigint")
+    got = {r["i"]: r["prior_rows"] for r in with_running_count(with_previous(df, "g", "t", "i", 30), "g", "t", "i").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        for k, (_t, i) in enumerate(sorted((t, i) for gg, t, i in rows if gg == g)):
+            want[i] = k
+    assert got == want

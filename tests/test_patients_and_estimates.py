@@ -19,7 +19,7 @@ from wardbook.plans.patients import patient_identity_resolution, resolve_identit
     [(A.readmission_episodes, A.READMISSION_EPISODES_SQL), (A.patient_history_summary, A.PATIENT_HISTORY_SUMMARY_SQL)],
     ids=["readmission_episodes", "patient_history_summary"],
 )
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_duckdb_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 

@@ -1,4 +1,4 @@
-"""Warehouse checks against DuckDB reference SQL, plus planted faults."""
+"""Warehouse checks against the same questions in DuckDB SQL, plus planted faults."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_duckdb_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
 

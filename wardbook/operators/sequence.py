@@ -127,3 +127,21 @@ def with_episode(
         .withColumn("episode_id", F.coalesce(F.col("_slice_start"), F.col("_carry_start")))
         .drop("_slice_start", "_carry_start", "_is_last")
     )
+
+
+def with_running_count(df: DataFrame, group: str, ts: str, id_col: str, out: str = "prior_rows") -> DataFrame:
+    """Add ``out``: how many of the group's rows come before each row in (ts, id) order.
+
+    ``df`` must carry ``_bucket`` from :func:`with_previous` (copies already
+    dropped).  Counts inside each slice come from ``row_number``; counts of
+    earlier slices come from a running sum over the small per-slice table.
+    """
+    in_slice = Window.partitionBy(group, "_bucket").orderBy(ts, id_col)
+    sizes = df.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return (
+        df.join(offsets, [group, "_bucket"], "left")
+        .withColumn(out, (F.col("_before") + F.row_number().over(in_slice) - 1).cast("bigint"))
+        .drop("_before")
+    )

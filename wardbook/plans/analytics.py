@@ -4,7 +4,7 @@ Each query has a DataFrame-level function (tables in, result out) and a job
 function ``(spark, warehouse_root)`` that reads the tables and calls it.
 Every admission query first keeps one row per ``admission_id``, because one
 load of the warehouse ran twice.  Where the result can be stated in plain SQL
-a ``*_SQL`` constant holds that statement, used by the tests as a reference.
+a ``*_SQL`` constant holds that statement in DuckDB SQL; the tests compare the two.
 """
 
 from __future__ import annotations
@@ -549,3 +549,46 @@ def busiest_doctors(admission: DataFrame, n: int = 10) -> DataFrame:
 def approx_top_doctors(spark: SparkSession, root: str) -> DataFrame:
     """The ten busiest doctors by admissions."""
     return busiest_doctors(read_table(spark, root, "wh_admission"))
+
+
+# --------------------------------------------------------------------------
+# Readmission rate by condition
+# --------------------------------------------------------------------------
+
+
+def readmission_rate_by_condition_of(admission: DataFrame, condition: DataFrame) -> DataFrame:
+    """Per condition and admission type: admissions, 30-day readmissions and their rate.
+
+    A readmission is credited to the condition and type of the readmitting
+    admission; the previous admission may be for anything.
+    """
+    adm = admission.select("admission_id", "patient_id", "condition_id", "admission_type", "date_of_admission")
+    flagged = flag_readmissions(adm)
+    return (
+        flagged.join(condition, "condition_id", "inner")
+        .groupBy("condition_name", "admission_type")
+        .agg(F.count(F.lit(1)).alias("admissions"), F.count_if("is_readmission").alias("readmissions"))
+        .withColumn("rate", F.col("readmissions") / F.col("admissions"))
+    )
+
+
+def readmission_rate_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    """30-day readmission rate per medical condition and admission type."""
+    return readmission_rate_by_condition_of(
+        read_table(spark, root, "wh_admission"), read_table(spark, root, "wh_medical_condition")
+    )
+
+
+READMISSION_RATE_BY_CONDITION_SQL = """
+WITH a AS (SELECT DISTINCT admission_id, patient_id, condition_id, admission_type, date_of_admission
+           FROM wh_admission),
+l AS (
+  SELECT *, lag(date_of_admission) OVER (
+    PARTITION BY patient_id ORDER BY date_of_admission, admission_id) AS prev
+  FROM a),
+f AS (SELECT *, coalesce(epoch_us(date_of_admission) - epoch_us(prev) <= 30 * 86400000000, false) AS re FROM l)
+SELECT c.condition_name, f.admission_type, count(*) AS admissions, count(*) FILTER (WHERE re) AS readmissions,
+       count(*) FILTER (WHERE re) / count(*) AS rate
+FROM f JOIN wh_medical_condition c ON c.condition_id = f.condition_id
+GROUP BY 1, 2
+"""

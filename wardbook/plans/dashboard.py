@@ -385,7 +385,7 @@ def csv_export(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL for the unfiltered products, over the wide frame ``w``
+# DuckDB SQL for the unfiltered products, over the wide frame ``w``, used by the tests
 # --------------------------------------------------------------------------
 
 _W = "WITH w AS (" + _WIDE_SQL + ")\n"
