@@ -21,14 +21,18 @@ from wardbook.functions.text import WHITESPACE_CLASS
 from wardbook.sources.warehouse import read_table
 
 
-def _fold(names: pd.Series) -> pd.Series:
-    """Full Unicode case folding (``ß`` -> ``ss``, final sigma -> sigma), one Arrow batch at a time."""
-    return names.str.casefold()
+def casefold(c: Column) -> Column:
+    """Unicode case folding as an Arrow-batched pandas UDF (Spark's lower() is not folding).
 
+    The UDF body is a local function, so it is shipped to executors by value
+    and works even where this package is not installed.
+    """
 
-def casefold(c: Column) -> Column:
-    """Unicode case folding as an Arrow-batched pandas UDF (Spark's lower() is not folding)."""
-    return pandas_udf(_fold, "string")(c)
+    def fold(names: pd.Series) -> pd.Series:
+        # Full folding: "ß" becomes "ss" and a final sigma becomes sigma.
+        return names.str.casefold()
+
+    return pandas_udf(fold, "string")(c)
 
 
 def name_key(name: Column) -> Column:
