@@ -23,7 +23,7 @@ from wardbook.llm.tables import read, stored
 from wardbook.llm.textbytes import TextBlock, blocks, lists, mix, struct_udf
 
 LENGTH = 100
-ANCHOR = 24
+ANCHOR = 36
 #: Stretches of one anchor that may meet in one group, and stretches of all groups in one task's batch.
 GROUP_MOST = 500
 BATCH_STRETCHES = 4_000
@@ -115,7 +115,7 @@ def common_windows(parts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray
     edge = np.concatenate([[True], leads[1:] != leads[:-1]])
     whole = np.flatnonzero(~edge)
     for _ in range(length - 1):
-        interval = np.cumsum(edge)
+        interval = np.cumsum(edge, dtype=np.int32)
         split = interval[extended[whole]] != interval[extended[whole - 1]]
         if not split.any():
             break
