@@ -28,7 +28,7 @@ ANCHOR = 36
 GROUP_MOST = 500
 BATCH_STRETCHES = 4_000
 #: How many neighbouring windows share a group when large groups are cut, step by step.
-CUTS = (8, 1)
+CUTS = (16, 4, 1)
 
 STRETCH = pa.struct(
     [("anchor", pa.int64()), ("stretch", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("at", pa.int32())]
