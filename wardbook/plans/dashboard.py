@@ -1,6 +1,6 @@
 """Dashboard data products.
 
-The dashboard reads one persisted wide frame (``star.wide_admissions``),
+The dashboard reads one wide frame (``star.build_wide``),
 narrows it with a :class:`DashboardFilter`, and turns the filtered frame
 ``w`` into small result tables: headline figures, chart series, a latest-rows
 list and a CSV export.  Only these aggregates reach a caller; row-level data
@@ -19,7 +19,8 @@ from wardbook.functions import floor_days_between, weekday_name
 from wardbook.operators.quantiles import box_stats
 from wardbook.plans.common import money_sum, top_k
 from wardbook.plans.star import WIDE_ADMISSIONS_SQL as _WIDE_SQL
-from wardbook.plans.star import WIDE_COLUMNS, wide_admissions
+from wardbook.plans.star import WIDE_COLUMNS, build_wide
+from wardbook.sources.warehouse import read_warehouse
 
 
 @dataclass
@@ -47,12 +48,13 @@ def apply_filter(w: DataFrame, flt: DashboardFilter | None = None, date_col: str
         )
     flt = flt or DashboardFilter()
     cond = F.lit(True)
-    day = F.to_date(F.col(date_col))
+    # Compared as it is stored, so that Parquet can skip what is out of range.
+    at = F.col(date_col)
     if not (flt.start is not None and flt.end is not None and flt.start > flt.end):
         if flt.start is not None:
-            cond = cond & (day >= F.lit(flt.start))
+            cond = cond & (at >= F.lit(flt.start).cast("timestamp"))
         if flt.end is not None:
-            cond = cond & (day <= F.lit(flt.end))
+            cond = cond & (at < F.date_add(F.lit(flt.end), 1).cast("timestamp"))
     for column, values in (
         ("display_hospital", flt.hospitals),
         ("display_doctor", flt.doctors),
@@ -66,7 +68,7 @@ def apply_filter(w: DataFrame, flt: DashboardFilter | None = None, date_col: str
 
 
 def dashboard_frame(spark: SparkSession, root: str, flt: DashboardFilter | None = None) -> DataFrame:
-    return apply_filter(wide_admissions(spark, root), flt)
+    return apply_filter(build_wide(read_warehouse(spark, root)), flt)
 
 
 # --------------------------------------------------------------------------
@@ -313,17 +315,17 @@ def dashboard_filter(spark: SparkSession, root: str, flt: DashboardFilter | None
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Earliest and latest admission dates of the unfiltered frame."""
-    return date_bounds_of(wide_admissions(spark, root))
+    return date_bounds_of(dashboard_frame(spark, root))
 
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-NULL choices for each of the five filter lists."""
-    return filter_options_of(wide_admissions(spark, root))
+    return filter_options_of(dashboard_frame(spark, root))
 
 
 def dashboard_revenue_cube(spark: SparkSession, root: str) -> DataFrame:
     """Admissions and revenue for every hospital/insurer/type combination and subtotal."""
-    return revenue_cube_of(wide_admissions(spark, root))
+    return revenue_cube_of(dashboard_frame(spark, root))
 
 
 length_of_stay = _job(length_of_stay_of)
@@ -357,7 +359,7 @@ def dashboard_refresh(
     from wardbook.session import scratch_path
     from wardbook.sources.export import read_export_csv, write_export_csv
 
-    w = dashboard_frame(spark, root, flt)
+    w = dashboard_frame(spark, root, flt).persist()
     path = export_path or scratch_path(spark, "dashboard-export")
     write_export_csv(export_frame_of(w), path)
     parts = [
@@ -369,7 +371,9 @@ def dashboard_refresh(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    counts = out.collect()  # one row per product
+    w.unpersist()
+    return spark.createDataFrame(counts, out.schema)
 
 
 def csv_export(
