@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +69,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def readable_tables(spark: SparkSession, root: str) -> dict[str, bool]:
-    """Whether each warehouse table exists under ``root`` and its schema can be read."""
+    """Whether each warehouse table exists under ``root`` and its files can be opened."""
     present = {}
     for name in WAREHOUSE_TABLES:
         try:
-            spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
+            spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").agg(F.count(F.lit(1))).collect()
             present[name] = True
-        except AnalysisException:
+        except (PySparkException, Py4JJavaError):
             present[name] = False
     return present
 
