@@ -494,15 +494,13 @@ def estimate_patients_by_hospital(admission: DataFrame, hospital: DataFrame, rsd
     The sketch is merged map-side, so a hot hospital costs one small register
     array per task instead of its set of patient ids.
     """
-    return (
-        admission.select("admission_id", "patient_id", "hospital_id")
-        .join(hospital, "hospital_id", "inner")
-        .groupBy("hospital_name")
-        .agg(
-            F.count_distinct("admission_id").alias("admissions"),
-            F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate"),
-        )
+    named = admission.select("admission_id", "patient_id", "hospital_id").join(hospital, "hospital_id", "inner")
+    # Apart, because Spark would build a sketch per admission next to an exact distinct count.
+    admissions = named.groupBy("hospital_name").agg(F.count_distinct("admission_id").alias("admissions"))
+    patients = named.groupBy("hospital_name").agg(
+        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate")
     )
+    return admissions.join(patients, "hospital_name")
 
 
 def approx_distinct_patients_by_hospital(spark: SparkSession, root: str) -> DataFrame:
