@@ -1,2 +1,2 @@
-"""Reusable distributed operators: skew-safe ordered scans, dense numbering,
-connected components and sketches."""
+"""Reusable distributed operators: skew-safe ordered scans, dense numbering
+and exact quantiles."""
