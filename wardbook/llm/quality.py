@@ -162,7 +162,7 @@ def fit(features: DataFrame, label: str) -> LinearModel | None:
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> dict[str, LinearModel | None]:
-    features = labelled_features(docs, labels, max_rows).repartition(3, "doc_id").persist()
+    features = labelled_features(docs, labels, max_rows).repartition(3).persist()
     try:
         return {label: fit(features, label) for label in ("quality", "toxic")}
     finally:
