@@ -43,8 +43,8 @@ def _brute_previous(rows):
     return out
 
 
-def test_previous_row_matches_brute_force_across_buckets(spark):
-    """Copies at bucket ends, empty buckets and ties on time all resolve exactly."""
+def test_previous_row_matches_brute_force(spark):
+    """Copies, a large group and ties on time all resolve exactly."""
     import datetime as dt
 
     from wardbook.operators.sequence import with_previous
@@ -55,16 +55,18 @@ def test_previous_row_matches_brute_force_across_buckets(spark):
         g = i % 3 if i % 5 else 0  # group 0 is hot
         t = base + dt.timedelta(days=(i * 7) % 300, hours=i % 5)
         rows.append((g, t, i))
-    # Copies, including of a bucket's last row, and a tie on time.
+    # Copies and a tie on time.
     rows += [rows[10], rows[10], rows[57], (0, rows[3][1], 1000)]
     df = spark.createDataFrame(rows, "g bigint, t timestamp, i bigint")
-    for bucket_days in (1, 7, 32, 400):
-        got = {
-            r["i"]: (None if r["prev_id"] is None else (r["prev_ts"], r["prev_id"]))
-            for r in with_previous(df, "g", "t", "i", bucket_days).collect()
-        }
-        want = _brute_previous(rows)
-        assert got == want, bucket_days
+    previous = with_previous(df, "g", "t", "i")
+    got = {r["i"]: (None if r["prev_id"] is None else (r["prev_ts"], r["prev_id"])) for r in previous.collect()}
+    assert got == _brute_previous(rows)
+    assert previous.count() == len(got)
+
+
+def test_readmissions_shuffle_admissions_once(spark, capsys):
+    A.flag_readmissions(spark.read.parquet(data_dir("sf0.01") + "/wh_admission.parquet")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
 
 
 def test_running_count_matches_brute_force(spark):
@@ -75,7 +77,7 @@ def test_running_count_matches_brute_force(spark):
     base = dt.datetime(2021, 1, 1)
     rows = [(i % 4 if i % 3 else 0, base + dt.timedelta(days=(i * 11) % 500), i) for i in range(1, 300)]
     df = spark.createDataFrame(rows, "g bigint, t timestamp, i bigint")
-    got = {r["i"]: r["prior_rows"] for r in with_running_count(with_previous(df, "g", "t", "i", 30), "g", "t", "i").collect()}
+    got = {r["i"]: r["prior_rows"] for r in with_running_count(with_previous(df, "g", "t", "i"), "g", "t", "i").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         for k, (_t, i) in enumerate(sorted((t, i) for gg, t, i in rows if gg == g)):

@@ -1,14 +1,10 @@
-"""Per-group ordered scans that stay balanced under skew.
-
-A window partitioned by patient alone sends every admission of one patient to
-one task, and a frequent patient (or any hot key) can hold a large share of
-all rows.  These operators split each group into time buckets and scan each
-(group, bucket) slice in its own window.  The last row of every slice then
-forms a small table (one row per non-empty slice, so even the hottest group
-contributes only as many rows as it has buckets), which a second window over
-buckets turns into "what came before this slice".  A join on (group, bucket)
-stitches the two back together.  The big input is shuffled once; Spark reuses
-that shuffle for the per-slice table.
+"""Ordered scans per group: the previous row, episodes and running counts.
+
+All of them order a group's rows by (time, id) in one window, so the input is
+shuffled and sorted once, however many of them a query uses, and not shuffled
+at all when it is stored clustered by the group.  They suit groups like a
+patient's admissions.  A group's rows are scanned by one task, which spills to
+disk what does not fit in memory.
 
 All operators assume that rows sharing an ``id`` are copies: identical in the
 group, time and every other column.  Copies end up next to each other in the
@@ -17,72 +13,26 @@ group, time and every other column.  Copies end up next to each other in the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.functions.timecols import MICROS_PER_DAY
 
-DEFAULT_BUCKET_DAYS = 32
-
-
-def time_bucket(ts: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
-    """Bucket number of a timestamp; non-decreasing in time."""
-    micros = F.unix_micros(F.col(ts))
-    width = F.lit(bucket_days * MICROS_PER_DAY)
-    return ((micros - F.pmod(micros, width)) / width).cast("bigint")
-
-
-def _slices(df: DataFrame, group: str, ts: str, id_col: str, bucket_days: int) -> DataFrame:
-    """Scan every (group, bucket) slice in (ts, id) order; drop copies.
-
-    Adds ``_bucket``, ``_lag_id``, ``_lag_ts`` and ``_is_last`` (the slice's
-    final row, which may be a copy).
-    """
-    b = df.withColumn("_bucket", time_bucket(ts, bucket_days))
-    slice_w = Window.partitionBy(group, "_bucket").orderBy(ts, id_col)
-    return (
-        b.withColumn("_lag_id", F.lag(id_col).over(slice_w))
-        .withColumn("_lag_ts", F.lag(ts).over(slice_w))
-        .withColumn("_is_last", F.lead(id_col).over(slice_w).isNull())
-    )
-
 
-def _drop_copies(scanned: DataFrame, id_col: str) -> DataFrame:
-    """A copy directly follows its original in the slice order; keep the first."""
-    return scanned.where(F.col("_lag_id").isNull() | (F.col("_lag_id") != F.col(id_col)))
+def _in_order(group: str, ts: str, id_col: str) -> WindowSpec:
+    return Window.partitionBy(group).orderBy(ts, id_col)
 
 
-def with_previous(
-    df: DataFrame,
-    group: str,
-    ts: str,
-    id_col: str,
-    bucket_days: int = DEFAULT_BUCKET_DAYS,
-) -> DataFrame:
+def with_previous(df: DataFrame, group: str, ts: str, id_col: str) -> DataFrame:
     """Keep one row per ``id_col`` and add ``prev_id`` and ``prev_ts``.
 
     The previous row is the one immediately before in the group's order by
-    (``ts``, ``id_col``), looking back across any number of buckets.  Both
-    columns are NULL for a group's first row.  ``_bucket`` is kept for callers
-    that scan again with the same partitioning.
+    (``ts``, ``id_col``).  Both columns are NULL for a group's first row.
     """
-    slices = _slices(df, group, ts, id_col, bucket_days)
-    scanned = _drop_copies(slices, id_col)
-    last = slices.where("_is_last").select(
-        group, "_bucket", F.struct(F.col(ts).alias("t"), F.col(id_col).alias("i")).alias("_last")
-    )
-    carry = (
-        last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(group).orderBy("_bucket")))
-        .where(F.col("_carry").isNotNull())
-        .select(group, "_bucket", "_carry")
-    )
-    first_in_slice = F.col("_lag_id").isNull()
-    return scanned.join(carry, [group, "_bucket"], "left").select(
-        *df.columns,
-        "_bucket",
-        F.when(first_in_slice, F.col("_carry.i")).otherwise(F.col("_lag_id")).alias("prev_id"),
-        F.when(first_in_slice, F.col("_carry.t")).otherwise(F.col("_lag_ts")).alias("prev_ts"),
-    )
+    order = _in_order(group, ts, id_col)
+    scanned = df.select("*", F.lag(id_col).over(order).alias("prev_id"), F.lag(ts).over(order).alias("prev_ts"))
+    # A copy directly follows its original; the first one stays.
+    return scanned.where(F.col("prev_id").isNull() | (F.col("prev_id") != F.col(id_col)))
 
 
 def within_gap(prev_ts: str, ts: str, max_days: int) -> Column:
@@ -91,14 +41,7 @@ def within_gap(prev_ts: str, ts: str, max_days: int) -> Column:
     return F.coalesce(gap <= F.lit(max_days * MICROS_PER_DAY), F.lit(False))
 
 
-def with_episode(
-    df: DataFrame,
-    group: str,
-    ts: str,
-    id_col: str,
-    max_gap_days: int,
-    bucket_days: int = DEFAULT_BUCKET_DAYS,
-) -> DataFrame:
+def with_episode(df: DataFrame, group: str, ts: str, id_col: str, max_gap_days: int) -> DataFrame:
     """Group each ``group``'s rows into episodes and add ``episode_id``.
 
     A row starts an episode when it has no previous row or the previous row is
@@ -106,42 +49,17 @@ def with_episode(
     previous row's episode.  ``episode_id`` is the ``id_col`` of the episode's
     first row.  Also adds ``prev_id``, ``prev_ts`` and ``is_start``.
     """
-    prev = with_previous(df, group, ts, id_col, bucket_days).withColumn(
-        "is_start", ~within_gap("prev_ts", ts, max_gap_days)
-    )
-    start_id = F.when(F.col("is_start"), F.col(id_col))
-    running = Window.partitionBy(group, "_bucket").orderBy(ts, id_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    scanned = prev.withColumn("_slice_start", F.last(start_id, ignorenulls=True).over(running)).withColumn(
-        "_is_last", F.lead(id_col).over(Window.partitionBy(group, "_bucket").orderBy(ts, id_col)).isNull()
-    )
-    # The latest start seen up to the end of each slice, carried to later slices.
-    ends = scanned.where("_is_last").select(group, "_bucket", "_slice_start")
-    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = ends.withColumn("_carry_start", F.last("_slice_start", ignorenulls=True).over(earlier)).select(
-        group, "_bucket", "_carry_start"
-    )
+    so_far = _in_order(group, ts, id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        scanned.join(carry, [group, "_bucket"], "left")
-        .withColumn("episode_id", F.coalesce(F.col("_slice_start"), F.col("_carry_start")))
-        .drop("_slice_start", "_carry_start", "_is_last")
+        with_previous(df, group, ts, id_col)
+        .withColumn("is_start", ~within_gap("prev_ts", ts, max_gap_days))
+        .withColumn("episode_id", F.last(F.when(F.col("is_start"), F.col(id_col)), ignorenulls=True).over(so_far))
     )
 
 
 def with_running_count(df: DataFrame, group: str, ts: str, id_col: str, out: str = "prior_rows") -> DataFrame:
     """Add ``out``: how many of the group's rows come before each row in (ts, id) order.
 
-    ``df`` must carry ``_bucket`` from :func:`with_previous` (copies already
-    dropped).  Counts inside each slice come from ``row_number``; counts of
-    earlier slices come from a running sum over the small per-slice table.
+    ``df`` must hold no copies, as :func:`with_previous` leaves it.
     """
-    in_slice = Window.partitionBy(group, "_bucket").orderBy(ts, id_col)
-    sizes = df.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    return (
-        df.join(offsets, [group, "_bucket"], "left")
-        .withColumn(out, (F.col("_before") + F.row_number().over(in_slice) - 1).cast("bigint"))
-        .drop("_before")
-    )
+    return df.withColumn(out, (F.row_number().over(_in_order(group, ts, id_col)) - 1).cast("bigint"))
