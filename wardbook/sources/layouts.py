@@ -47,13 +47,17 @@ def cluster_by_patient(
 
 
 def partition_by_month(admission: DataFrame, location: str) -> None:
-    """Write distinct admissions partitioned by UTC admission year and month."""
+    """Write distinct admissions partitioned by UTC admission year and month.
+
+    Rows of a month meet in one task while they are few; Spark splits a month that
+    outgrows its advisory partition size over several tasks and files.
+    """
     (
         distinct_admissions(admission, ADMISSION_COLUMNS)
         .select(*ADMISSION_COLUMNS)
         .withColumn("admission_year", F.year("date_of_admission"))
         .withColumn("admission_month", F.month("date_of_admission"))
-        .repartition("admission_year", "admission_month")
+        .hint("rebalance", "admission_year", "admission_month")
         .write.mode("errorifexists")
         .partitionBy("admission_year", "admission_month")
         .parquet(location)
