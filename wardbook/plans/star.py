@@ -133,25 +133,22 @@ def build_star(wh: Warehouse) -> Star:
     return Star(stg, dimensions(stg), fact_admissions(stg["stg_admission"], stg["stg_test_result"]))
 
 
-def publish_star(spark: SparkSession, star: Star, mode: str = "view", location: str | None = None) -> dict[str, str]:
+def publish_star(spark: SparkSession, star: Star, mode: str = "view", database: str = "default") -> dict[str, str]:
     """Expose every model by name.
 
     ``mode="view"`` registers temporary views (nothing is computed);
-    ``mode="table"`` writes each model as Parquet under ``location`` and
-    registers a view over the written files.  Returns model name -> where.
+    ``mode="table"`` saves each model as a table of ``database``, which outlives
+    the session.  A table that exists is an error.  Returns model name -> the
+    name to read it by.
     """
     published = {}
     for name, df in star.models().items():
         if mode == "view":
             df.createOrReplaceTempView(name)
-            published[name] = "view"
+            published[name] = name
         elif mode == "table":
-            if location is None:
-                raise ValueError("table mode needs a location")
-            path = location.rstrip("/") + "/" + name
-            df.write.mode("errorifexists").parquet(path)
-            spark.read.parquet(path).createOrReplaceTempView(name)
-            published[name] = path
+            published[name] = f"{database}.{name}"
+            df.write.mode("errorifexists").saveAsTable(published[name])
         else:
             raise ValueError(f"unknown publish mode {mode!r}; use 'view' or 'table'")
     return published
