@@ -81,6 +81,25 @@ def default_billing(df: DataFrame) -> DataFrame:
     return df.withColumn("billing_amount", F.lit(0).cast("decimal(12,2)"))
 
 
+def _label(df: DataFrame, name: str, key: str, prefix: str, unnamed: str) -> F.Column:
+    """The name, else the key with a prefix, else a word for an unknown one."""
+    if key in df.columns:
+        fallback = F.concat(F.lit(prefix), F.col(key).cast("string"))
+    else:
+        fallback = F.lit("Unknown" if name in df.columns else unnamed)
+    return F.coalesce(name, fallback) if name in df.columns else fallback
+
+
+def display_labels(df: DataFrame) -> list[F.Column]:
+    """display_hospital, display_doctor and display_type for whichever name and key columns ``df`` has."""
+    kind = F.lit("Standard")
+    return [
+        _label(df, "hospital_name", "hospital_key", "Hospital ", "Unknown Hospital").alias("display_hospital"),
+        _label(df, "doctor_name", "doctor_key", "Dr. ", "Unknown Doctor").alias("display_doctor"),
+        (F.coalesce("admission_type", kind) if "admission_type" in df.columns else kind).alias("display_type"),
+    ]
+
+
 def canonicalize_frame(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Normalise names, resolve synonyms, find the date, default billing.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardbook.functions import date_key, floor_days_between
 from wardbook.operators.sequence import with_previous, within_gap
 from wardbook.plans.common import distinct_admissions
+from wardbook.plans.frames import display_labels
 from wardbook.sources.warehouse import Warehouse, read_table, read_warehouse
 
 ADMISSION_COLUMNS = [
@@ -206,13 +207,7 @@ def widen(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         "blood_type",
         "insurance_provider",
         "medical_condition",
-        F.coalesce("hospital_name", F.concat(F.lit("Hospital "), F.col("hospital_key").cast("string"))).alias(
-            "display_hospital"
-        ),
-        F.coalesce("doctor_name", F.concat(F.lit("Dr. "), F.col("doctor_key").cast("string"))).alias(
-            "display_doctor"
-        ),
-        F.coalesce("admission_type", F.lit("Standard")).alias("display_type"),
+        *display_labels(w),
     )
 
 

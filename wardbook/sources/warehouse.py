@@ -58,6 +58,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def create_warehouse(spark: SparkSession, root: str, overwrite: bool = False) -> None:
+    """Create the eight tables, typed and empty; fail if one exists, unless ``overwrite`` is set."""
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        empty = spark.createDataFrame([], schema)
+        empty.write.mode("overwrite" if overwrite else "errorifexists").parquet(table_path(root, name))
+
+
 @dataclass
 class Warehouse:
     """The eight warehouse tables as lazy DataFrames."""
