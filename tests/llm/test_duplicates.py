@@ -29,6 +29,25 @@ def test_near_duplicate_groups(spark):
     assert near_dedup.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_close_pairs_inside_a_template_family(spark):
+    """Nearly all are unlike the family's first document, and some are like each other."""
+    template, texts = prose(300, 200), []
+    for i in range(150):
+        own = prose(400 + i, 42)
+        texts += [f"{template} {own}"] if i % 3 else [f"{template} {own}", f"{template} {' '.join(own.split()[:14])} {prose(700 + i, 28)}"]
+    sets = [shingles(t) for t in texts]
+    component = list(range(len(sets)))
+    for j, b in enumerate(sets):
+        for i, a in enumerate(sets[:j]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    assert 100 < len(set(component)) < len(sets)
+    data = [(i, t, "a", *[7] * 12) for i, t in enumerate(texts)]
+    got = near_dedup.near_duplicates(frame(spark, data)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(300).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(900, 901), (5, 5)], "a bigint, b bigint"))
     got = {r.node: r.component for r in connected_components(edges).collect()}

@@ -4,11 +4,16 @@ A document is the set of its 5-word shingles.  Two small collections of half
 keys are computed, each half key from a few MinHashes, and every pair of one
 from each collection is a table key.  ``HALVES`` squared tables thus cost only
 twice ``HALVES`` half keys.  Documents that share a key are compared with the
-first document there, and a link counts only if the full sets confirm it.
+first document there, and a link counts only if the full sets confirm it.  A
+document unlike the first one may still be like others under the key, as in a
+family built on one template.  Its partners are found by a prefix join: two sets
+that are similar share one of their rarest shingles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +28,8 @@ SIMILARITY_PERCENT = 75
 HALVES = 8
 HASHES_PER_HALF = 2
 PAIRS_AT_ONCE = 64
+#: Shingles are ordered by the size of their bucket.  Any order gives the same links.
+RARITY_BITS = 20
 
 SIGNATURE = pa.struct(
     [("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("keys", pa.list_(pa.int64()))]
@@ -96,6 +103,101 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out))
 
 
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` of ids a and b with ``alike``: whether their texts reach the similarity."""
+    similar.__annotations__.update({"left": pa.Array, "right": pa.Array, "return": pa.Array})
+    return (
+        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", F.arrow_udf(similar, "boolean")("text_a", "text_b").alias("alike"))
+    )
+
+
+def bucket_sizes(texts: DataFrame) -> np.ndarray:
+    """How many of the texts' shingles fall into each of ``2**RARITY_BITS`` buckets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                total += np.bincount(shingles(block)[1] >> np.uint64(64 - RARITY_BITS), minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"bucket": some, "n": total[some]})
+
+    counts = texts.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << RARITY_BITS, np.int64)
+    out[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    return out
+
+
+def prefix_pairs(members: DataFrame) -> DataFrame:
+    """Every pair of ``members`` that can be similar and is still needed: ids a and b.
+
+    ``members`` has doc_id, text, component and ``apart``.  A pair is needed if its
+    components differ and one of the two is ``apart``.  With shingles in one order
+    for all, rare ones first, similar sets of sizes n and m have their first common
+    shingle so early that enough others can follow it in both.
+    """
+    sizes = members.sparkSession.sparkContext.broadcast(bucket_sizes(members))
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for block in blocks(batch["text"]):
+                text, shingle = shingles(block)
+                order = np.lexsort((shingle, sizes.value[shingle >> np.uint64(64 - RARITY_BITS)], text))
+                n = np.bincount(text, minlength=block.n)
+                rest = n[text] - (np.arange(len(text)) - (np.cumsum(n) - n)[text])
+                early = 100 * rest >= SIMILARITY_PERCENT * n[text]
+                of = text[early]
+                rows = batch.select(["doc_id", "component", "apart"]).take(pa.array(of + row))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(shingle[order][early].view(np.int64)), pa.array(n[of]), pa.array(rest[early])],
+                    ["doc_id", "component", "apart", "shingle", "n", "rest"],
+                )
+                row += block.n
+
+    early = stored(
+        members.select("doc_id", "component", "apart", "text").mapInArrow(
+            prefixes, "doc_id bigint, component bigint, apart boolean, shingle bigint, n bigint, rest bigint"
+        ),
+        "prefixes",
+    )
+    # The smaller set of a pair needs a shorter prefix, which leaves out what a whole family shares.
+    smaller = early.where(f"{100 + SIMILARITY_PERCENT} * rest >= {2 * SIMILARITY_PERCENT} * n")
+    met = (
+        (F.col("x.component") != F.col("y.component"))
+        & (F.col("x.apart") | F.col("y.apart"))
+        & (F.struct("y.n", "y.doc_id") < F.struct("x.n", "x.doc_id"))
+        & ((100 + SIMILARITY_PERCENT) * F.least("x.rest", "y.rest") >= SIMILARITY_PERCENT * (F.col("x.n") + F.col("y.n")))
+    )
+    return (
+        early.alias("x")
+        .join(smaller.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & met)
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Components of the documents under shared keys; ``pairs`` has each with the first one there."""
+    checked = stored(confirmed(pairs, texts), "links")
+    components = connected_components(checked.where("alike").select("a", "b"))
+    unlike = checked.where("NOT alike").select("a").distinct()
+    if unlike.isEmpty():
+        return components
+    members = checked.join(unlike, "a").groupBy("b").agg(F.max(~F.col("alike")).alias("apart"))
+    members = (
+        members.join(components, F.col("b") == F.col("node"), "left")
+        .select(F.col("b").alias("doc_id"), "apart", F.coalesce("component", "b").alias("component"))
+        .join(texts, "doc_id")
+    )
+    more = stored(confirmed(prefix_pairs(stored(members, "members")), texts).where("alike").select("a", "b"), "more-links")
+    if more.isEmpty():
+        return components
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_shingles, and component_id, the least id that links reach.
 
@@ -118,15 +220,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     tables = keyed.groupBy("key").agg(F.min("first").alias("a"), F.max("first").alias("z")).where("a < z").select("key", "a")
     pairs = keyed.join(tables, "key").where("a < first").select("a", F.col("first").alias("b")).distinct()
-    texts = docs.select("doc_id", "text")
-    similar.__annotations__.update({"left": pa.Array, "right": pa.Array, "return": pa.Array})
-    links = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(F.arrow_udf(similar, "boolean")("text_a", "text_b"))
-        .select("a", "b")
-    )
-    components = connected_components(stored(links, "links"))
+    components = linked(pairs, docs.select("doc_id", "text"))
     reached = classes.join(components, classes["first"] == components["node"], "left").select(
         *same, F.coalesce("component", "first").alias("component")
     )
