@@ -19,6 +19,15 @@ def test_sources_come_near_their_targets(spark):
     assert (by_source.target <= 2 * by_source.source_size + 1e-6).all()
 
 
+def test_tiny_sources_beside_a_huge_one_reach_their_targets(spark):
+    sizes = [("huge", 900)] * 60 + [("small", 30)] * 5 + [("tiny", 7)] * 2
+    data = [(i, "word " * n, source, *[7] * 12) for i, (source, n) in enumerate(sizes)]
+    got = mixing.mix(frame(spark, data), slots=64).toPandas()
+    by_source = got.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert len(by_source) == 3 and (by_source.taken - by_source.target).abs().max() <= 0.5
+    assert (got["taken"] <= 2 * got["size"]).all()
+
+
 def test_mix_of_odd_rows(spark):
     got = mixing.mix(frame(spark)).collect()
     assert sorted(r["size"] for r in got) == sorted(len(words(r[1])) for r in rows())

@@ -3,8 +3,9 @@
 The mix is a row of slots.  Slot i stands at the fractional part of i times the
 golden ratio, and the source whose share of the weights covers that point fills
 it, so every stretch of the mix is close to the weights.  A source's documents,
-in shuffled order, form a stream that is cut into blocks of equally many words;
-its slots take these blocks in turn and start over when they run out.
+in shuffled order, form a stream that starts over when it runs out and is cut into
+blocks of equally many words; its slots take these blocks in turn.  The last block
+ends at the source's target, so a source smaller than a block gets its share too.
 """
 
 from __future__ import annotations
@@ -57,13 +58,13 @@ def targets(sizes: DataFrame, weights: tuple[int, ...], share: float, repeats: i
 def schedule(spark: SparkSession, sources: DataFrame, slots: int) -> DataFrame:
     """The mix as slots in order: slot, the source's number and which of its blocks fills the slot.
 
-    ``sources`` has ``number``, ``source_size``, ``target`` and ``block_words``.
+    ``sources`` has ``number``, ``target``, ``wanted`` and ``block_words``.  Blocks that a
+    source still lacks at the end of the schedule follow there.
     """
     upto = F.sum("target").over(Window.orderBy("number"))
     total = F.sum("target").over(Window.partitionBy())
     shares = sources.where("target > 0").select(
         "number",
-        F.ceil(F.col("source_size") / F.col("block_words")).alias("blocks"),
         (total / F.col("block_words")).alias("needed"),
         ((upto - F.col("target")) / total).alias("low"),
         (upto / total).alias("high"),
@@ -72,13 +73,16 @@ def schedule(spark: SparkSession, sources: DataFrame, slots: int) -> DataFrame:
     last = F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1))
     by_cell = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), last)))
     points = spark.range(slots).select(F.col("id").alias("slot"), F.pmod(F.col("id") * GOLDEN, F.lit(1.0)).alias("point"))
-    return (
+    drawn = (
         points.withColumn("cell", F.floor(F.col("point") * CELLS))
         .join(by_cell, "cell")
         .where("point >= low AND point < high AND slot < needed")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("number").orderBy("slot")) - 1)
-        .where(F.col("rank") < MOST_REPEATS * F.col("blocks"))
-        .select("slot", "number", (F.col("rank") % F.col("blocks")).alias("block"))
+        .select("slot", "number", (F.row_number().over(Window.partitionBy("number").orderBy("slot")) - 1).cast("bigint").alias("block"))
+    )
+    final = F.floor((F.col("wanted") - 1) / F.col("block_words"))
+    blocks = sources.where("wanted > 0").select("number", F.explode(F.sequence(F.lit(0).cast("bigint"), final)).alias("block"))
+    return blocks.join(drawn, ["number", "block"], "left").select(
+        F.coalesce("slot", F.col("block") + slots).alias("slot"), "number", "block"
     )
 
 
@@ -113,15 +117,23 @@ def mix(
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
     sized = stored(docs.select("doc_id", "source", words.alias("size")), "sizes")
     block_words = F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy()) / slots))
-    sources = stored(targets(sized, weights, share, MOST_REPEATS).withColumn("block_words", block_words), "sources")
+    wanted = F.round("target").cast("bigint")
+    sources = stored(
+        targets(sized, weights, share, MOST_REPEATS).withColumn("block_words", block_words).withColumn("wanted", wanted), "sources"
+    )
 
     placed = streams(sized, sources)
     columns = ["doc_id", "source", "size", "source_size", "target"]
     width, block = F.col("block_words"), F.col("block")
+    start = F.col("start") + F.col("turn") * F.col("source_size")
     parts = (
         placed.where("size > 0")
-        .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / width), F.floor((F.col("end") - 1) / width))))
-        .withColumn("words", F.least("end", (block + 1) * width) - F.greatest("start", block * width))
+        .withColumn("turn", F.explode(F.array(*map(F.lit, range(MOST_REPEATS)))))
+        .withColumn("from", start)
+        .withColumn("to", F.least(F.col("from") + F.col("size"), "wanted"))
+        .withColumn("reached", F.sequence(F.floor(F.col("from") / width), F.floor((F.greatest("to", F.col("from") + 1) - 1) / width)))
+        .withColumn("block", F.explode("reached"))
+        .withColumn("words", F.greatest(F.lit(0), F.least("to", (block + 1) * width) - F.greatest("from", block * width)))
     )
     taken = (
         parts.join(schedule(docs.sparkSession, sources, slots), ["number", "block"], "left")
