@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests.llm.corpus import frame, prose, rows, words
@@ -109,3 +111,18 @@ def test_benchmark_passages_and_paraphrases_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(50, 3), (51, 4)}
     assert decontamination.contaminated(frame(spark, []), benchmark).count() == 0
     assert decontamination.contaminated(frame(spark), benchmark.limit(0)).count() == 0
+
+
+def test_each_of_thousands_of_passages_is_found(spark):
+    """Short ones too, and ones of frequent words."""
+    rnd = random.Random(5)
+    vocabulary = prose(900, 6_000).split()
+    weights = [1 / (i + 20) for i in range(len(vocabulary))]
+
+    def text(n):
+        return " ".join(rnd.choices(vocabulary, weights, k=n))
+
+    items = [(i, text(rnd.choice([8, 12, 20, 40, 90]))) for i in range(2_000)]
+    data = [(d, " ".join(f"{text(40)} {x}" for _, x in items[d * 10 : d * 10 + 10]), "a", *[7] * 12) for d in range(200)]
+    got = decontamination.contaminated(frame(spark, data), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(i // 10, i) for i, _ in items} <= {(r.doc_id, r.item_id) for r in got.collect()}

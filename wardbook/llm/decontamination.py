@@ -2,8 +2,10 @@
 
 The benchmark's passages become TF-IDF vectors, with word frequencies from all
 documents, and a randomised singular value decomposition over Spark finds the
-directions that tell them apart.  Windows of every document are projected onto
-these directions; those close to a passage by cosine are candidates.  A candidate
+directions that tell them apart.  Passages of like length are searched for in groups
+no larger than the number of directions, so none loses part of its length there.
+Windows of every document are projected onto each group's directions; those close to a
+passage by cosine are candidates.  A candidate
 counts if a longest common subsequence covers enough of the passage's words and
 the passage's answer, or its rarest words, occurs there.
 """
@@ -26,8 +28,9 @@ from wardbook.llm.textbytes import TextBlock, blocks
 PASSAGES_AT_ONCE = 5_000
 DIRECTIONS = 256
 POWER_STEPS = 3
-WINDOW = 32
-STEP = 16
+LEAST_WINDOW = 8
+#: Words outside the benchmark are counted by bucket.  A full bucket only makes their weight smaller and a window closer.
+BUCKET_BITS = 20
 COSINE = 0.3
 SUBSEQUENCE = 0.6
 ANSWER_WORDS = 5
@@ -50,28 +53,40 @@ def _split(texts: pd.Series) -> list[np.ndarray]:
     return out
 
 
-def count_documents(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
-    """How many documents there are, and how many have each word of a sorted vocabulary."""
+def count_documents(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many documents there are, how many have each word of a sorted vocabulary, and how many each bucket of words."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    size = len(vocabulary) + 1 + (1 << BUCKET_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        total = np.zeros(len(known) + 1, np.int64)
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            total[-1] += batch.num_rows
+            total[len(known)] += batch.num_rows
             for block in blocks(batch["text"]):
                 text, word = words_of(block)
                 at = np.searchsorted(known, word).clip(max=len(known) - 1)
-                hit = known[at] == word
-                found = np.unique(text[hit] * len(known) + at[hit]) % len(known)
-                total[:-1] += np.bincount(found, minlength=len(known))
+                bucket = (word >> np.uint64(64 - BUCKET_BITS)).astype(np.int64) + len(known) + 1
+                found = np.unique(text * size + np.where(known[at] == word, at, bucket)) % size
+                np.add.at(total, found, 1)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"word": some, "n": total[some]})
 
-    counts = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(len(vocabulary) + 1, np.int64)
-    out[counts.word] = counts.n
-    return int(out[-1]), out[:-1]
+    counts = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size, np.int64)
+    out[counts["word"].to_numpy()] = counts["n"].to_numpy()
+    return int(out[len(vocabulary)]), out[: len(vocabulary)], out[len(vocabulary) + 1 :]
+
+
+def groups_by_length(lengths: np.ndarray) -> list[np.ndarray]:
+    """Passages in groups of at most ``DIRECTIONS``, the longest less than twice the shortest or ``LEAST_WINDOW``."""
+    order = np.argsort(lengths, kind="stable")
+    out = []
+    while len(order):
+        fit = np.searchsorted(lengths[order], 2 * max(lengths[order[0]], LEAST_WINDOW))
+        out.append(order[: min(fit, DIRECTIONS)])
+        order = order[len(out[-1]) :]
+    return out
 
 
 def directions(passages: DataFrame, weights: int, rank: int) -> np.ndarray:
@@ -114,20 +129,25 @@ def _search(docs: DataFrame, benchmark: pd.DataFrame) -> DataFrame:
     spark = docs.sparkSession
     items = _split(benchmark.text)
     vocabulary = np.unique(np.concatenate(items))
-    total, frequency = count_documents(docs, vocabulary)
-    idf = np.log((total + 1) / (frequency + 1)) + 0.1
-    rarest = float(np.log(total + 1)) + 0.1
+    total, frequency, buckets = count_documents(docs, vocabulary)
+    idf, outside = (np.log((total + 1) / (np.minimum(n, total) + 1)) + 0.1 for n in (frequency, buckets))
     columns = [np.searchsorted(vocabulary, words) for words in items]
-
-    vectors = []
-    for c in columns:
-        distinct, n = np.unique(c, return_counts=True)
-        values = n * idf[distinct]
-        vectors.append((distinct.tolist(), (values / np.linalg.norm(values)).tolist()))
-    rows = spark.createDataFrame(vectors, "columns array<int>, values array<double>")
-    basis = directions(rows, len(vocabulary), min(DIRECTIONS, len(items), len(vocabulary)))
-    latent = np.stack([np.array(v) @ basis[c] for c, v in vectors])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    groups = []
+    for group in groups_by_length(np.array([len(c) for c in columns])):
+        own = np.unique(np.concatenate([columns[i] for i in group]))
+        vectors = []
+        for i in group:
+            distinct, n = np.unique(columns[i], return_counts=True)
+            values = n * idf[distinct]
+            vectors.append((np.searchsorted(own, distinct).tolist(), (values / np.linalg.norm(values)).tolist()))
+        rows = spark.createDataFrame(vectors, "columns array<int>, values array<double>")
+        basis = directions(rows, len(own), min(DIRECTIONS, len(group), len(own)))
+        latent = np.stack([np.array(v) @ basis[c] for c, v in vectors])
+        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        place = np.full(len(vocabulary) + 1, -1, np.int32)
+        place[own] = np.arange(len(own))
+        window = max(len(columns[group[0]]), LEAST_WINDOW)
+        groups.append((group, window, place, (basis * idf[own, None]).astype(np.float32), latent.T.astype(np.float32)))
 
     if "answer" in benchmark:
         given = [np.searchsorted(vocabulary, w) if np.isin(w, vocabulary).all() else None for w in _split(benchmark.answer.fillna(""))]
@@ -138,20 +158,22 @@ def _search(docs: DataFrame, benchmark: pd.DataFrame) -> DataFrame:
         for a, c in zip(given, columns)
     ]
     shared = spark.sparkContext.broadcast(
-        (vocabulary, idf, (basis * idf[:, None]).astype(np.float32), latent.T.astype(np.float32), [c.tolist() for c in columns], answers)
+        (vocabulary, idf**2, outside**2, groups, [c.tolist() for c in columns], answers)
     )
     ids = benchmark.item_id.tolist()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weight, project, passages, sequences, wanted = shared.value
+        known, squared, outside_squared, groups, sequences, wanted = shared.value
         for batch in batches:
             out, at = [], 0
             for block in blocks(batch["text"]):
                 text, word = words_of(block)
                 column = np.searchsorted(known, word).clip(max=len(known) - 1)
                 column[known[column] != word] = -1
-                for doc, item, cosine, share in _matches(text, column, weight, project, passages, sequences, wanted):
-                    out.append((batch["doc_id"][at + doc].as_py(), ids[item], cosine, share))
+                squares = np.where(column >= 0, squared[column], outside_squared[word >> np.uint64(64 - BUCKET_BITS)])
+                for group in groups:
+                    for doc, item, cosine, share in _matches(text, column, squares, *group, sequences, wanted):
+                        out.append((batch["doc_id"][at + doc].as_py(), ids[item], cosine, share))
                 at += block.n
             doc, item, cosine, share = zip(*out) if out else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
@@ -159,40 +181,41 @@ def _search(docs: DataFrame, benchmark: pd.DataFrame) -> DataFrame:
                 ["doc_id", "item_id", "cosine", "overlap"],
             )
 
-    def _matches(text, column, weight, project, passages, sequences, wanted):
+    def _matches(text, column, squares, group, width, place, project, passages, sequences, wanted):
         if not len(text):
             return []
-        squares = np.where(column >= 0, weight[column] ** 2, rarest**2)
-        known_sum = np.concatenate([[0], np.cumsum(np.where(column >= 0, squares, 0))])
+        own, step = place[column], width // 2
+        known_sum = np.concatenate([[0], np.cumsum(np.where(own >= 0, squares, 0))])
         all_sum = np.concatenate([[0], np.cumsum(squares)])
         edges = np.searchsorted(text, np.arange(text[-1] + 2))
         lengths = np.diff(edges)
-        n = np.where(lengths > 0, np.maximum(-(-(lengths - WINDOW) // STEP), 0) + 1, 0)
+        n = np.where(lengths > 0, np.maximum(-(-(lengths - width) // step), 0) + 1, 0)
         owner = np.repeat(np.arange(len(n)), n)
-        first = edges[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)) * STEP
-        last = np.minimum(first + WINDOW, edges[owner + 1])
+        first = edges[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)) * step
+        last = np.minimum(first + width, edges[owner + 1])
         # A projection is no longer than the part of a window that the passages' words make up.
         possible = known_sum[last] - known_sum[first] >= COSINE**2 * (all_sum[last] - all_sum[first])
         owner, first, last = owner[possible], first[possible], last[possible]
         best: dict = {}
         for some in np.array_split(np.arange(len(first)), len(first) // 2_000 + 1):
-            inside = first[some][:, None] + np.arange(WINDOW)
+            inside = first[some][:, None] + np.arange(width)
             valid = inside < last[some][:, None]
-            c = np.where(valid, column[np.minimum(inside, len(column) - 1)], -1)
+            c = np.where(valid, own[np.minimum(inside, len(own) - 1)], -1)
             window = np.zeros((len(some), project.shape[1]), np.float32)
-            for k in range(WINDOW):
+            for k in range(width):
                 window += np.where(c[:, k : k + 1] >= 0, project[c[:, k]], 0)
             norm = np.sqrt(all_sum[last[some]] - all_sum[first[some]])
             cosine = window @ passages / norm[:, None]
             for w, item in zip(*np.nonzero(cosine >= COSINE)):
-                doc, sequence = int(owner[some[w]]), sequences[item]
+                doc, passage = int(owner[some[w]]), int(group[item])
+                sequence = sequences[passage]
                 low = max(first[some[w]] - len(sequence), edges[doc])
                 region = column[low : min(last[some[w]] + len(sequence), edges[doc + 1])].tolist()
-                if len(wanted[item] & set(region)) < ANSWER_SHARE * len(wanted[item]):
+                if len(wanted[passage] & set(region)) < ANSWER_SHARE * len(wanted[passage]):
                     continue
                 share = common_subsequence(sequence, region) / len(sequence)
                 if share >= SUBSEQUENCE:
-                    key = (doc, int(item))
+                    key = (doc, passage)
                     best[key] = max(best.get(key, (0.0, 0.0)), (share, float(cosine[w, item])))
         return [(doc, item, cosine, share) for (doc, item), (share, cosine) in best.items()]
 
