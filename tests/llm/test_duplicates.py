@@ -126,3 +126,11 @@ def test_each_of_thousands_of_passages_is_found(spark):
     data = [(d, " ".join(f"{text(40)} {x}" for _, x in items[d * 10 : d * 10 + 10]), "a", *[7] * 12) for d in range(200)]
     got = decontamination.contaminated(frame(spark, data), spark.createDataFrame(items, "item_id bigint, text string"))
     assert {(i // 10, i) for i, _ in items} <= {(r.doc_id, r.item_id) for r in got.collect()}
+
+
+def test_passages_that_share_an_id_across_passes_are_found(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASSAGES_AT_ONCE", 2)
+    items = [(7, prose(950 + i, 30)) for i in range(3)]
+    data = [(i, f"{prose(960 + i, 50)} {text}", "a", *[7] * 12) for i, (_, text) in enumerate(items)]
+    got = decontamination.contaminated(frame(spark, data), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(0, 7), (1, 7), (2, 7)}

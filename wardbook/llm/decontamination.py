@@ -231,13 +231,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = ["item_id", "text", *(c for c in benchmark.columns if c == "answer")]
     rows = benchmark.select(*wanted).where(F.regexp_count("text", F.lit("[A-Za-z0-9\\u0080-\\uffff]")) > 0)
     found = docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, cosine double, overlap double")
-    last = None
+    done = 0
     while True:
-        rest = rows if last is None else rows.where(F.col("item_id") > last)
-        some = rest.orderBy("item_id", "text").limit(PASSAGES_AT_ONCE).toPandas()
+        # Passes go by place in this order, as several passages can share an item_id.
+        some = rows.orderBy(*wanted).offset(done).limit(PASSAGES_AT_ONCE).toPandas()
         if some.empty:
             return found
-        last = int(some.item_id.iloc[-1])
+        done += len(some)
         found = found.unionByName(_search(docs, some))
 
 
