@@ -3,24 +3,26 @@
 The dashboard reads one wide frame (``star.build_wide``),
 narrows it with a :class:`DashboardFilter`, and turns the filtered frame
 ``w`` into small result tables: headline figures, chart series, a latest-rows
-list and a CSV export.  Only these aggregates reach a caller; row-level data
+list and a CSV export.  Each product names the columns it reads, and its job
+joins only the tables that have them.  Only these aggregates reach a caller; row-level data
 stays on the executors.  Group-bys skip NULL keys and empty sums are 0.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import floor_days_between, weekday_name
 from wardbook.operators.quantiles import box_stats
 from wardbook.plans.common import money_sum, top_k
 from wardbook.plans.star import WIDE_ADMISSIONS_SQL as _WIDE_SQL
-from wardbook.plans.star import WIDE_COLUMNS, build_wide
-from wardbook.sources.warehouse import read_warehouse
+from wardbook.plans.star import FACT_COLUMNS, WIDE_COLUMNS, build_wide, dimensions, staging_models, widen
+from wardbook.sources.warehouse import read_table, read_warehouse
 
 
 @dataclass
@@ -40,6 +42,29 @@ class DashboardFilter:
     conditions: list[str] = field(default_factory=list)
 
 
+Product = Callable[[DataFrame], DataFrame]
+
+
+def reads(*columns: str) -> Callable[[Product], Product]:
+    """State which columns of the dashboard frame a product needs."""
+
+    def mark(product: Product) -> Product:
+        product.columns = columns
+        return product
+
+    return mark
+
+
+def _value_lists(flt: DashboardFilter) -> list[tuple[str, list[str]]]:
+    return [
+        ("display_hospital", flt.hospitals),
+        ("display_doctor", flt.doctors),
+        ("display_type", flt.types),
+        ("insurance_provider", flt.insurers),
+        ("medical_condition", flt.conditions),
+    ]
+
+
 def apply_filter(w: DataFrame, flt: DashboardFilter | None = None, date_col: str = "date_of_admission") -> DataFrame:
     """Rows of the dashboard frame that pass ``flt``; columns unchanged."""
     if date_col not in w.columns:
@@ -55,20 +80,21 @@ def apply_filter(w: DataFrame, flt: DashboardFilter | None = None, date_col: str
             cond = cond & (at >= F.lit(flt.start).cast("timestamp"))
         if flt.end is not None:
             cond = cond & (at < F.date_add(F.lit(flt.end), 1).cast("timestamp"))
-    for column, values in (
-        ("display_hospital", flt.hospitals),
-        ("display_doctor", flt.doctors),
-        ("display_type", flt.types),
-        ("insurance_provider", flt.insurers),
-        ("medical_condition", flt.conditions),
-    ):
+    for column, values in _value_lists(flt):
         if values:
             cond = cond & F.coalesce(F.col(column).isin(list(values)), F.lit(False))
     return w.where(cond)
 
 
-def dashboard_frame(spark: SparkSession, root: str, flt: DashboardFilter | None = None) -> DataFrame:
-    return apply_filter(build_wide(read_warehouse(spark, root)), flt)
+def dashboard_frame(
+    spark: SparkSession, root: str, flt: DashboardFilter | None = None, columns: Sequence[str] = WIDE_COLUMNS
+) -> DataFrame:
+    """The filtered dashboard frame with ``columns``; tables that have none of them, nor of the filter's, are not read."""
+    wh = read_warehouse(spark, root)
+    if flt is None:
+        return build_wide(wh, columns)
+    filtered = ["date_of_admission", *(c for c, values in _value_lists(flt) if values)]
+    return apply_filter(build_wide(wh, list(dict.fromkeys([*columns, *filtered]))), flt).select(*columns)
 
 
 # --------------------------------------------------------------------------
@@ -81,6 +107,7 @@ def date_bounds_of(w: DataFrame) -> DataFrame:
     return w.agg(F.min(day).alias("min_date"), F.max(day).alias("max_date"))
 
 
+@reads("display_hospital", "display_doctor", "display_type", "insurance_provider", "medical_condition")
 def filter_options_of(w: DataFrame) -> DataFrame:
     fields = [
         ("hospital", "display_hospital"),
@@ -102,10 +129,12 @@ def with_length_of_stay(w: DataFrame) -> DataFrame:
     return w.withColumn("los", floor_days_between("date_of_admission", "discharge_date"))
 
 
+@reads("admission_key", "tr", "date_of_admission", "discharge_date")
 def length_of_stay_of(w: DataFrame) -> DataFrame:
     return with_length_of_stay(w).select("admission_key", "tr", "los")
 
 
+@reads("billing_amount", "doctor_key", "hospital_key", "date_of_admission", "discharge_date")
 def kpi_summary_of(w: DataFrame) -> DataFrame:
     return w.agg(
         money_sum("billing_amount").alias("total_revenue"),
@@ -116,6 +145,7 @@ def kpi_summary_of(w: DataFrame) -> DataFrame:
     )
 
 
+@reads("display_hospital", "billing_amount")
 def top_hospitals_by_revenue_of(w: DataFrame, n: int = 15) -> DataFrame:
     per = w.groupBy("display_hospital").agg(money_sum("billing_amount").alias("billing_amount"))
     return top_k(per.where(F.col("display_hospital").isNotNull()), n, [F.desc("billing_amount"), F.asc("display_hospital")])
@@ -127,14 +157,17 @@ def _count_share(w: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
 
 
+@reads("display_type")
 def admission_mix_of(w: DataFrame) -> DataFrame:
     return _count_share(w, "display_type")
 
 
+@reads("gender")
 def gender_split_of(w: DataFrame) -> DataFrame:
     return _count_share(w, "gender")
 
 
+@reads("date_of_admission")
 def admissions_by_weekday_of(w: DataFrame) -> DataFrame:
     return (
         w.where(F.col("date_of_admission").isNotNull())
@@ -143,6 +176,7 @@ def admissions_by_weekday_of(w: DataFrame) -> DataFrame:
     )
 
 
+@reads("display_type", "medical_condition")
 def condition_hierarchy_of(w: DataFrame) -> DataFrame:
     rolled = (
         w.where(F.col("medical_condition").isNotNull() & F.col("display_type").isNotNull())
@@ -157,6 +191,7 @@ def condition_hierarchy_of(w: DataFrame) -> DataFrame:
     )
 
 
+@reads("display_doctor")
 def top_doctors_by_volume_of(w: DataFrame, n: int = 10) -> DataFrame:
     per = w.where(F.col("display_doctor").isNotNull()).groupBy("display_doctor").agg(
         F.count(F.lit(1)).alias("patients")
@@ -168,14 +203,17 @@ def _value_counts(w: DataFrame, key: str, name: str) -> DataFrame:
     return w.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(name)).agg(F.count(F.lit(1)).alias("count"))
 
 
+@reads("medical_condition")
 def condition_counts_of(w: DataFrame) -> DataFrame:
     return _value_counts(w, "medical_condition", "condition")
 
 
+@reads("blood_type")
 def blood_type_counts_of(w: DataFrame) -> DataFrame:
     return _value_counts(w, "blood_type", "blood_type")
 
 
+@reads("date_of_admission", "billing_amount")
 def revenue_trend_of(w: DataFrame) -> DataFrame:
     return (
         w.where(F.col("date_of_admission").isNotNull())
@@ -188,14 +226,17 @@ def _revenue_by(w: DataFrame, key: str) -> DataFrame:
     return w.where(F.col(key).isNotNull()).groupBy(key).agg(money_sum("billing_amount").alias("billing_amount"))
 
 
+@reads("display_type", "billing_amount")
 def revenue_by_type_of(w: DataFrame) -> DataFrame:
     return _revenue_by(w, "display_type")
 
 
+@reads("insurance_provider", "billing_amount")
 def revenue_by_insurer_of(w: DataFrame) -> DataFrame:
     return _revenue_by(w, "insurance_provider")
 
 
+@reads("display_type", "billing_amount")
 def billing_box_stats_of(w: DataFrame) -> DataFrame:
     """Box-plot statistics of bills per display_type, computed exactly.
 
@@ -221,6 +262,7 @@ def histogram_width(lo: F.Column, hi: F.Column, bins: int = 20) -> F.Column:
     return F.greatest(F.lit(1.0), F.least(*cands))
 
 
+@reads("age")
 def age_histogram_of(w: DataFrame, bins: int = 20) -> DataFrame:
     ages = w.select("age").where(F.col("age").isNotNull())
     width = ages.agg(histogram_width(F.min("age"), F.max("age"), bins).alias("width")).where(
@@ -237,14 +279,15 @@ def age_histogram_of(w: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def _latest_first() -> list[Column]:
+    return [F.desc_nulls_last("date_of_admission"), F.asc("admission_key"), F.asc_nulls_first("tr")]
+
+
 def latest_admissions_of(w: DataFrame, n: int = 500) -> DataFrame:
-    return top_k(
-        w.select(*WIDE_COLUMNS),
-        n,
-        [F.desc_nulls_last("date_of_admission"), F.asc("admission_key"), F.asc_nulls_first("tr")],
-    )
+    return top_k(w.select(*WIDE_COLUMNS), n, _latest_first())
 
 
+@reads("display_hospital", "insurance_provider", "display_type", "billing_amount")
 def revenue_cube_of(w: DataFrame) -> DataFrame:
     """Admissions and revenue for all 8 subsets of hospital, insurer and type."""
     return (
@@ -301,7 +344,7 @@ PRODUCTS = {
 
 def _job(product):
     def job(spark: SparkSession, root: str, flt: DashboardFilter | None = None) -> DataFrame:
-        return product(dashboard_frame(spark, root, flt))
+        return product(dashboard_frame(spark, root, flt, product.columns))
 
     job.__name__ = product.__name__.removesuffix("_of")
     job.__doc__ = f"{job.__name__} of the dashboard frame, filtered by ``flt`` (default: no filter)."
@@ -314,18 +357,18 @@ def dashboard_filter(spark: SparkSession, root: str, flt: DashboardFilter | None
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
-    """Earliest and latest admission dates of the unfiltered frame."""
-    return date_bounds_of(dashboard_frame(spark, root))
+    """Earliest and latest admission dates.  The dashboard frame keeps every admission, so these alone are read."""
+    return date_bounds_of(read_table(spark, root, "wh_admission"))
 
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-NULL choices for each of the five filter lists."""
-    return filter_options_of(dashboard_frame(spark, root))
+    return filter_options_of(dashboard_frame(spark, root, columns=filter_options_of.columns))
 
 
 def dashboard_revenue_cube(spark: SparkSession, root: str) -> DataFrame:
     """Admissions and revenue for every hospital/insurer/type combination and subtotal."""
-    return revenue_cube_of(dashboard_frame(spark, root))
+    return revenue_cube_of(dashboard_frame(spark, root, columns=revenue_cube_of.columns))
 
 
 length_of_stay = _job(length_of_stay_of)
@@ -343,7 +386,22 @@ billing_box_stats = _job(billing_box_stats_of)
 age_histogram = _job(age_histogram_of)
 gender_split = _job(gender_split_of)
 blood_type_counts = _job(blood_type_counts_of)
-latest_admissions = _job(latest_admissions_of)
+
+
+def latest_admissions(spark: SparkSession, root: str, flt: DashboardFilter | None = None, n: int = 500) -> DataFrame:
+    """The ``n`` most recent rows of the dashboard frame.
+
+    They are found among the facts first.  As they are few, they pass through the
+    driver, and each dimension is cut down to their keys before it is joined.
+    """
+    latest = top_k(dashboard_frame(spark, root, flt, FACT_COLUMNS), n, _latest_first())
+    rows = spark.createDataFrame(latest.toArrow(), latest.schema)
+    dims = dimensions(staging_models(read_warehouse(spark, root)))
+    found = {}
+    for name, dim in dims.items():
+        key = dim.columns[0]
+        found[name] = dim.join(F.broadcast(rows.select(key)), key, "left_semi")
+    return widen(rows, found).orderBy(*_latest_first())
 
 
 def dashboard_refresh(

@@ -9,15 +9,15 @@ or as saved tables on request.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions import date_key, floor_days_between
 from wardbook.operators.sequence import with_previous, within_gap
-from wardbook.plans.common import distinct_admissions
 from wardbook.plans.frames import display_labels
 from wardbook.sources.warehouse import Warehouse, read_table, read_warehouse
 
@@ -95,28 +95,29 @@ def dimensions(stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def fact_admissions(stg_admission: DataFrame, stg_test_result: DataFrame) -> DataFrame:
-    """One row per admission and matching test result; NULL ``tr`` without one.
+#: The fact's columns that have another name in the warehouse.
+_FACT_SOURCES = {
+    "admission_key": "admission_id",
+    "patient_key": "patient_id",
+    "doctor_key": "doctor_id",
+    "hospital_key": "hospital_id",
+    "insurer_key": "insurance_id",
+    "condition_key": "condition_id",
+}
 
-    Repeated admission loads are kept once.  Both sides are partitioned by
-    admission_id, so the dedup and the join share one shuffle of admissions.
+
+def fact_admissions(
+    stg_admission: DataFrame, stg_test_result: DataFrame, columns: Sequence[str] = FACT_COLUMNS
+) -> DataFrame:
+    """One row per admission and matching test result, with ``columns``; NULL ``tr`` without one.
+
+    Repeated admission loads are kept once.  Admissions are dealt out by
+    admission_id before that, so the join that follows needs no second shuffle of them.
     """
-    adm = distinct_admissions(stg_admission)
+    own = [F.col(_FACT_SOURCES.get(c, c)).alias(c) for c in columns if c not in ("admission_key", "tr")]
+    adm = stg_admission.select("admission_id", *own).repartition("admission_id").distinct()
     tests = stg_test_result.select("admission_id", F.col("test_result").alias("tr"))
-    return adm.join(tests, "admission_id", "left").select(
-        F.col("admission_id").alias("admission_key"),
-        F.col("patient_id").alias("patient_key"),
-        F.col("doctor_id").alias("doctor_key"),
-        F.col("hospital_id").alias("hospital_key"),
-        F.col("insurance_id").alias("insurer_key"),
-        F.col("condition_id").alias("condition_key"),
-        "date_of_admission",
-        "discharge_date",
-        "room_number",
-        "admission_type",
-        "billing_amount",
-        "tr",
-    )
+    return adm.join(tests, "admission_id", "left").withColumnRenamed("admission_id", "admission_key").select(*columns)
 
 
 @dataclass
@@ -177,43 +178,59 @@ FROM a LEFT JOIN wh_test_result t ON t.admission_id = a.admission_id
 # --------------------------------------------------------------------------
 
 
-def widen(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The fact widened with dimension attributes and display labels.
+#: Where the frame's other columns come from: the dimension, its key, and the column's name there.
+_DIMENSION_COLUMNS = {
+    "hospital_name": ("dim_hospital", "hospital_key", "hospital_name"),
+    "doctor_name": ("dim_doctor", "doctor_key", "doctor_name"),
+    "age": ("dim_patient", "patient_key", "age"),
+    "gender": ("dim_patient", "patient_key", "gender"),
+    "blood_type": ("dim_patient", "patient_key", "blood_type"),
+    "insurance_provider": ("dim_insurer", "insurer_key", "provider_name"),
+    "medical_condition": ("dim_medical_condition", "condition_key", "condition_name"),
+}
+_LABEL_COLUMNS = {
+    "display_hospital": ["hospital_name", "hospital_key"],
+    "display_doctor": ["doctor_name", "doctor_key"],
+    "display_type": ["admission_type"],
+}
 
-    Left joins keep every fact row; a key without a dimension row gives
-    NULLs.  Dimensions with a fixed vocabulary are tiny and AQE broadcasts
-    them; patients grow with the data and join by sort-merge, with AQE
-    splitting partitions of frequent patients.
-    """
-    w = (
-        fact.join(dims["dim_hospital"], "hospital_key", "left")
-        .join(dims["dim_doctor"], "doctor_key", "left")
-        .join(dims["dim_patient"].drop("name"), "patient_key", "left")
-        .join(
-            dims["dim_insurer"].withColumnRenamed("provider_name", "insurance_provider"), "insurer_key", "left"
-        )
-        .join(
-            dims["dim_medical_condition"].withColumnRenamed("condition_name", "medical_condition"),
-            "condition_key",
-            "left",
-        )
-    )
-    return w.select(
-        *FACT_COLUMNS,
-        "hospital_name",
-        "doctor_name",
-        "age",
-        "gender",
-        "blood_type",
-        "insurance_provider",
-        "medical_condition",
-        *display_labels(w),
-    )
 
+def _with_sources(columns: Sequence[str]) -> list[str]:
+    """``columns`` with those that their labels are made of, each once."""
+    return list(dict.fromkeys(source for c in columns for source in _LABEL_COLUMNS.get(c, [c])))
 
-def build_wide(wh: Warehouse) -> DataFrame:
-    star = build_star(wh)
-    return widen(star.fact, star.dims)
+
+def fact_columns_of(columns: Sequence[str]) -> list[str]:
+    """The fact's columns that a dashboard frame with ``columns`` is made of."""
+    wanted = {_DIMENSION_COLUMNS[c][1] if c in _DIMENSION_COLUMNS else c for c in _with_sources(columns)}
+    return [c for c in FACT_COLUMNS if c in wanted]
+
+
+def widen(fact: DataFrame, dims: dict[str, DataFrame], columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
+    """The fact widened to ``columns``: dimension attributes and display labels.
+
+    Only the dimensions that have one of these columns are joined.  Left joins
+    keep every fact row; a key without a dimension row gives NULLs.  Dimensions
+    with a fixed vocabulary are tiny and AQE broadcasts them; patients grow with
+    the data and join by sort-merge, with AQE splitting partitions of frequent patients.
+    """
+    joined: dict[tuple[str, str], list[Column]] = {}
+    for column in _with_sources(columns):
+        if column in _DIMENSION_COLUMNS:
+            dim, key, name = _DIMENSION_COLUMNS[column]
+            joined.setdefault((dim, key), []).append(F.col(name).alias(column))
+    w = fact
+    for (dim, key), attributes in joined.items():
+        w = w.join(dims[dim].select(key, *attributes), key, "left")
+    labels = dict(zip(_LABEL_COLUMNS, display_labels(w)))
+    return w.select(*[labels.get(c, c) for c in columns])
+
+
+def build_wide(wh: Warehouse, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
+    """The dashboard frame with ``columns``, made of the tables that they need."""
+    stg = staging_models(wh)
+    fact = fact_admissions(stg["stg_admission"], stg["stg_test_result"], fact_columns_of(columns))
+    return widen(fact, dimensions(stg), columns)
 
 
 def wide_admissions(spark: SparkSession, root: str, persist: bool = True) -> DataFrame:
