@@ -14,7 +14,7 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.plans.analytics import top_condition_hospital_pairs
@@ -102,34 +102,48 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per relation: orphan rows, distinct orphan ids and the 5 smallest orphan ids."""
-    frames = []
-    for relation, child, col, parent, pcol, nullable in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        c = tables[child].select(F.col(col).alias("v"))
-        if nullable:
-            c = c.where(F.col("v").isNotNull())
-        parents = tables[parent].select(F.col(pcol).alias("v"))
-        # A NULL key matches no parent, so it comes out of the anti join.
-        orphans = c.join(parents, "v", "left_anti")
-        stats = orphans.agg(
-            F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("v").alias("orphan_ids")
-        )
-        # Distributed top-k: each task keeps 5 values, never the whole set.
-        smallest = (
-            orphans.where(F.col("v").isNotNull()).distinct().orderBy("v").limit(5)
-            .agg(F.sort_array(F.collect_list("v")).alias("sample"))
-        )
-        frames.append(
-            stats.crossJoin(smallest).select(
-                F.lit(relation).alias("relation"),
-                "orphan_rows",
-                "orphan_ids",
-                F.coalesce("sample", F.array().cast("array<bigint>")).alias("sample"),
-            )
+    """Per relation: orphan rows, distinct orphan ids and the 5 smallest orphan ids.
+
+    Each table is read once and gives its ids for all relations, as a child's or as a
+    parent's, tagged with the relation.  One grouping by relation and id then shows which
+    ids no parent has.
+    """
+    relations = [r for r in FOREIGN_KEYS if r[1] in tables and r[3] in tables]
+    ids: dict[str, list[Column]] = {}
+    for relation, child, col, parent, pcol, _nullable in relations:
+        for table, column, rows in ((child, col, 1), (parent, pcol, 0)):
+            tagged = F.struct(F.lit(relation).alias("relation"), F.col(column).alias("v"), F.lit(rows).alias("rows"))
+            ids.setdefault(table, []).append(tagged)
+    tagged = _union([tables[table].select(F.inline(F.array(*columns))) for table, columns in ids.items()])
+    # A NULL key matches no parent, so a relation that may have none leaves it out.
+    nullable = [r[0] for r in relations if r[5]]
+    orphans = (
+        tagged.where(F.col("v").isNotNull() | ((F.col("rows") == 1) & ~F.col("relation").isin(nullable)))
+        .groupBy("relation", "v")
+        .agg(F.sum("rows").alias("rows"), F.min("rows").alias("least"))
+        .where("least = 1")
+    )
+    stats = orphans.groupBy("relation").agg(F.sum("rows").alias("orphan_rows"), F.count("v").alias("orphan_ids"))
+    first = F.row_number().over(Window.partitionBy("relation").orderBy("v"))
+    samples = (
+        orphans.where("v IS NOT NULL")
+        .select("relation", "v", first.alias("place"))
+        .where("place <= 5")
+        .groupBy("relation")
+        .agg(F.sort_array(F.collect_list("v")).alias("sample"))
+    )
+    spark = next(iter(tables.values())).sparkSession
+    return (
+        spark.createDataFrame([(r[0],) for r in relations], "relation string")
+        .join(stats, "relation", "left")
+        .join(samples, "relation", "left")
+        .select(
+            "relation",
+            F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.coalesce("orphan_ids", F.lit(0)).cast("bigint").alias("orphan_ids"),
+            F.coalesce("sample", F.array().cast("array<bigint>")).alias("sample"),
         )
-    return _union(frames)
+    )
 
 
 def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -47,13 +47,17 @@ def cluster_by_patient(
 
 
 def partition_by_month(admission: DataFrame, location: str) -> None:
-    """Write distinct admissions partitioned by UTC admission year and month."""
+    """Write distinct admissions partitioned by UTC admission year and month.
+
+    Rebalancing gives a month as many write tasks, and so files, as its size asks for,
+    and lets small months share a task.
+    """
     (
         distinct_admissions(admission, ADMISSION_COLUMNS)
         .select(*ADMISSION_COLUMNS)
         .withColumn("admission_year", F.year("date_of_admission"))
         .withColumn("admission_month", F.month("date_of_admission"))
-        .repartition("admission_year", "admission_month")
+        .hint("rebalance", "admission_year", "admission_month")
         .write.mode("errorifexists")
         .partitionBy("admission_year", "admission_month")
         .parquet(location)
