@@ -5,17 +5,19 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wardbook.plans import ingest, star
-from wardbook.sources.warehouse import read_warehouse
+from wardbook.sources.warehouse import WAREHOUSE_TABLES, create_warehouse, read_table, read_warehouse
 
 
 def test_a_load_keeps_its_rejected_rows_and_counts(spark, tmp_out):
     root = data_dir("sf0.001")
     admissions = ingest.feed_ingest(spark, root, tmp_out + "/wh")
-    counts = {r.stage: r.row_count for r in spark.read.parquet(tmp_out + "/wh/load_counts.parquet").collect()}
-    rejected = spark.read.parquet(tmp_out + "/wh/rejected_rows.parquet")
+    counts = {r.stage: r.row_count for r in read_table(spark, tmp_out + "/wh", "load_counts").collect()}
+    rejected = read_table(spark, tmp_out + "/wh", "rejected_rows")
     assert sorted(rejected.collect()) == sorted(ingest.feed_quarantine(spark, root).collect())
     assert counts["admission"] == admissions.count() > 0
     assert counts["raw"] == counts["cleaned"] + rejected.count()
@@ -28,6 +30,27 @@ def test_a_load_writes_nothing_beside_an_existing_table(spark, tmp_out):
     assert os.listdir(tmp_out + "/wh") == ["wh_doctor.parquet"]
 
 
+def test_a_load_that_stops_part_way_is_never_seen(spark, tmp_out, monkeypatch):
+    root, tables = tmp_out + "/wh", {}
+    create_warehouse(spark, tmp_out + "/empty")
+    for name in WAREHOUSE_TABLES:
+        tables[name.removeprefix("wh_")] = read_table(spark, tmp_out + "/empty", name)
+    doctors = spark.createDataFrame([(1, "Dr. A")], "doctor_id bigint, doctor_name string")
+    ingest.write_warehouse(spark, {**tables, "doctor": doctors}, root)
+
+    broken = tables["medication"].select("medication_id", F.raise_error(F.lit("stopped on purpose")).cast("string").alias("medication_name"))
+    broken = broken.unionByName(spark.range(1).select(F.col("id").alias("medication_id"), F.raise_error(F.lit("stopped on purpose")).cast("string").alias("medication_name")))
+    monkeypatch.setattr(ingest, "validate_tables", lambda tables: spark.range(0))
+    more = {**tables, "doctor": doctors.union(doctors), "medication": broken}
+    with pytest.raises(PySparkException, match="on purpose"):
+        ingest.write_warehouse(spark, more, root, overwrite=True)
+    assert read_table(spark, root, "wh_doctor").count() == read_warehouse(spark, root).doctor.count() == 1
+    with pytest.raises(ingest.LoadRejected, match="finished_loads"):
+        ingest.write_warehouse(spark, tables, root)
+    ingest.write_warehouse(spark, {**more, "medication": tables["medication"]}, root, overwrite=True)
+    assert read_table(spark, root, "wh_doctor").count() == 2
+
+
 def test_star_models_are_saved_as_tables_on_request(spark, tmp_out):
     spark.sql(f"CREATE DATABASE saved_star LOCATION '{tmp_out}/star'")
     built = star.build_star(read_warehouse(spark, data_dir("sf0.001")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
@@ -15,26 +16,27 @@ def test_repaired_admissions_match_sql_and_repairing_again_changes_nothing(spark
     root = data_dir("odd")
     once, twice = tmp_out + "/once", tmp_out + "/twice"
     assert_same_rows(repair.warehouse_repair(spark, root, once), duck(root), repair.WAREHOUSE_REPAIR_SQL)
-    counts = {r.table_name: r for r in spark.read.parquet(once + "/repair_counts.parquet").collect()}
+    counts = {r.table_name: r for r in read_table(spark, once, "repair_counts").collect()}
     assert set(counts) == set(WAREHOUSE_TABLES)
     assert all(r.merged >= 0 for r in counts.values())
     assert counts["wh_admission"].merged > 0 and counts["wh_admission"].rejected > 0
 
     repair.warehouse_repair(spark, once, twice)
-    assert all(r.merged == r.rejected == 0 for r in spark.read.parquet(twice + "/repair_counts.parquet").collect())
+    assert all(r.merged == r.rejected == 0 for r in read_table(spark, twice, "repair_counts").collect())
     for name in WAREHOUSE_TABLES:
         assert sorted(read_table(spark, once, name).collect(), key=str) == sorted(read_table(spark, twice, name).collect(), key=str)
 
 
-def test_a_failed_repair_leaves_empty_tables(spark, tmp_out, monkeypatch):
-    def fail(spark, tables, root, overwrite):
-        tables["doctor"].write.mode("overwrite").parquet(root + "/wh_doctor.parquet")
-        raise ingest.LoadRejected("stopped half-way")
+def test_a_failed_repair_shows_no_tables(spark, tmp_out, monkeypatch):
+    def fail(spark, root, load):
+        raise OSError("stopped half-way")
 
-    monkeypatch.setattr(repair, "write_warehouse", fail)
-    with pytest.raises(ingest.LoadRejected):
+    monkeypatch.setattr(ingest, "finish_load", fail)
+    with pytest.raises(OSError, match="half-way"):
         repair.warehouse_repair(spark, data_dir("odd"), tmp_out + "/new")
-    assert all(read_table(spark, tmp_out + "/new", name).count() == 0 for name in WAREHOUSE_TABLES)
+    for name in WAREHOUSE_TABLES:
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            read_table(spark, tmp_out + "/new", name)
 
 
 def test_labels_fall_back_to_keys_and_then_to_unknown(spark):

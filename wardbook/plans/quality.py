@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.plans.analytics import top_condition_hospital_pairs
-from wardbook.sources.warehouse import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, read_table
+from wardbook.sources.warehouse import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, current_folder, read_table
 
 # Foreign keys: (relation, child table, child column, parent table, parent column, null allowed).
 FOREIGN_KEYS = [
@@ -71,9 +71,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def readable_tables(spark: SparkSession, root: str) -> dict[str, bool]:
     """Whether each warehouse table exists under ``root`` and its files can be opened."""
     present = {}
+    folder = current_folder(spark, root).rstrip("/")
     for name in WAREHOUSE_TABLES:
         try:
-            spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").agg(F.count(F.lit(1))).collect()
+            spark.read.parquet(f"{folder}/{name}.parquet").agg(F.count(F.lit(1))).collect()
             present[name] = True
         except (PySparkException, Py4JJavaError):
             present[name] = False

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardbook.plans.ingest import write_warehouse
 from wardbook.session import scratch_path
-from wardbook.sources.warehouse import WAREHOUSE_TABLES, create_warehouse, read_table
+from wardbook.sources.warehouse import WAREHOUSE_TABLES, read_table
 
 # Entity table -> (its id, whether an admission needs it).
 REFERENCES = {
@@ -98,28 +98,25 @@ def warehouse_repair(spark: SparkSession, root: str, target: str | None = None)
     """Load the warehouse in ``root`` into a new one that keeps every rule; return its admissions.
 
     The new warehouse goes to ``target`` (default: a fresh folder under the
-    shared checkpoint folder), with ``rejected_rows.parquet`` and
-    ``repair_counts.parquet`` beside its tables.  If the load fails, its eight
-    tables are left empty.
+    shared checkpoint folder), with ``rejected_rows`` and ``repair_counts`` beside
+    its tables.  If the load fails, readers see no tables there.
     """
     target = (target or scratch_path(spark, "repaired")).rstrip("/")
     before = {name: read_table(spark, root, name) for name in WAREHOUSE_TABLES}
-    create_warehouse(spark, target)
 
     # The rules are checked on stored tables, so nothing is repaired twice.
     staging = scratch_path(spark, "repair-staging")
     fixed, rejected = repair(before)
-    for name, df in fixed.items():
+    for name, df in {**fixed, "rejected_rows": rejected}.items():
         df.write.parquet(f"{staging}/{name}.parquet")
     after = {name: read_table(spark, staging, name) for name in WAREHOUSE_TABLES}
-    try:
-        write_warehouse(spark, {name.removeprefix("wh_"): df for name, df in after.items()}, target, overwrite=True)
-    except Exception:
-        create_warehouse(spark, target, overwrite=True)
-        raise
-    rejected.write.parquet(f"{target}/rejected_rows.parquet")
-    stored = spark.read.schema(REJECTED).parquet(f"{target}/rejected_rows.parquet")
-    repair_counts(before, after, stored).coalesce(1).write.parquet(f"{target}/repair_counts.parquet")
+    left_out = spark.read.schema(REJECTED).parquet(f"{staging}/rejected_rows.parquet")
+
+    def beside(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        written = {f"wh_{name}": df for name, df in stored.items()}
+        return {"rejected_rows": left_out, "repair_counts": repair_counts(before, written, left_out).coalesce(1)}
+
+    write_warehouse(spark, {name.removeprefix("wh_"): df for name, df in after.items()}, target, beside=beside)
     return read_table(spark, target, "wh_admission")
 
 

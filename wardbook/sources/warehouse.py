@@ -1,6 +1,9 @@
 """Reading the normalised warehouse.
 
-The warehouse is eight Parquet tables in one folder, ``<root>/<name>.parquet``.
+The warehouse is eight Parquet tables in one folder, ``<root>/<name>.parquet``.  A
+load writes them to a folder of its own inside ``root`` and, when all are there, adds
+a row to ``<root>/finished_loads``.  Readers follow the last such row, so a load that
+stops part-way is never seen, and the tables of the load before it stay readable.
 Readers declare nothing eagerly: Catalyst prunes the columns each job uses and
 pushes its filters into the Parquet scan.
 """
@@ -10,7 +13,9 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.session import ensure_utc
 
@@ -50,12 +55,35 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One warehouse table, with its declared schema."""
-    ensure_utc(spark)
+def current_folder(spark: SparkSession, root: str) -> str:
+    """The folder with the tables of ``root``: that of its last finished load, or ``root`` itself without one."""
+    try:
+        loads = spark.read.schema("load string, number bigint").parquet(f"{root.rstrip('/')}/finished_loads")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return root
+    last = loads.agg(F.max_by("load", "number")).first()[0]
+    return f"{root.rstrip('/')}/{last}" if last else root
+
+
+def finish_load(spark: SparkSession, root: str, load: str) -> None:
+    """Let readers of ``root`` see the tables in its folder ``load``."""
+    path = f"{root.rstrip('/')}/finished_loads"
+    number = 0 if current_folder(spark, root) == root else spark.read.parquet(path).agg(F.max("number")).first()[0] + 1
+    spark.range(1).select(F.lit(load).alias("load"), F.lit(number).cast("bigint").alias("number")).write.mode("append").parquet(path)
+
+
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = WAREHOUSE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(folder, name))
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One warehouse table, with its declared schema, or another table that its load left beside it."""
+    ensure_utc(spark)
+    return _read(spark, current_folder(spark, root), name)
 
 
 def create_warehouse(spark: SparkSession, root: str, overwrite: bool = False) -> None:
@@ -92,7 +120,9 @@ class Warehouse:
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    t = {name: read_table(spark, root, name) for name in WAREHOUSE_TABLES}
+    ensure_utc(spark)
+    folder = current_folder(spark, root)
+    t = {name: _read(spark, folder, name) for name in WAREHOUSE_TABLES}
     return Warehouse(
         patient=t["wh_patient"],
         doctor=t["wh_doctor"],
