@@ -21,11 +21,10 @@ def test_readmission_model_beats_chance_on_held_out_rows(spark):
     assert 0 < test.count() < scored.count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(test)
     assert auc > 0.6, auc
+    assert scored.where("label IS NULL").count() > 0
 
 
-def test_stay_model_is_no_worse_than_the_mean_on_held_out_rows(spark):
-    # In the test tables a stay hardly depends on condition, type, age or
-    # hospital, so the bar is the mean predictor, within 1%.
+def test_stay_model_beats_the_mean_on_held_out_rows(spark):
     pred = length_of_stay_model(spark, data_dir("sf0.01"))
     train_mean = pred.where("not held_out").agg(F.avg("los")).collect()[0][0]
     test = pred.where("held_out")
@@ -33,7 +32,7 @@ def test_stay_model_is_no_worse_than_the_mean_on_held_out_rows(spark):
         F.sqrt(F.avg((F.col("prediction") - F.col("los")) ** 2)),
         F.sqrt(F.avg((F.lit(train_mean) - F.col("los")) ** 2)),
     ).collect()[0]
-    assert rmse_model <= rmse_mean * 1.01, (rmse_model, rmse_mean)
+    assert rmse_model < rmse_mean * 0.9, (rmse_model, rmse_mean)
     assert pred.where("not held_out").count() > 3 * pred.where("held_out").count() > 0
 
 

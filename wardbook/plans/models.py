@@ -2,8 +2,8 @@
 
 Both models build features with DataFrame joins, encode categories with
 ``StringIndexer`` and ``OneHotEncoder``, and train distributed estimators.
-Rows are split into training and held-out sets by a hash of the admission id,
-so the split is stable across runs and needs no driver-side sampling.
+Readmissions are held out by date and stays by a hash of their id, so the split is
+stable across runs and needs no driver-side sampling.
 """
 
 from __future__ import annotations
@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions import floor_days_between
-from wardbook.functions.timecols import MICROS_PER_DAY
-from wardbook.operators.sequence import with_running_count
-from wardbook.plans.analytics import flag_readmissions
+from wardbook.plans.common import distinct_admissions
+from wardbook.plans.operations import describe_admissions
 from wardbook.sources.warehouse import read_table
 
-HELD_OUT_SHARE = 5  # one admission in five is held out
+HELD_OUT_SHARE = 5  # one row in five is held out
 
 
 def held_out(id_col: str) -> F.Column:
@@ -38,61 +37,57 @@ def _encoders(categorical: list[str]) -> list:
 
 
 def readmission_features(admission: DataFrame, patient: DataFrame, condition: DataFrame, insurer: DataFrame) -> DataFrame:
-    """One row per admission with features known at admission and the label.
+    """One row per admission with what is known when it begins, its date, and the label.
 
-    The label is 1 when the patient's next admission comes within 30 days.
-    Features: age, gender, admission type, condition, insurer, whether this
-    admission is itself a readmission, the patient's earlier admissions, and
-    days since the previous one.
+    The label is 1 when the patient's next admission comes within 30 days, and null
+    for admissions too recent to tell.
     """
-    adm = admission.select(
-        "admission_id", "patient_id", "condition_id", "insurance_id", "admission_type", "date_of_admission", "discharge_date"
-    )
-    flagged = with_running_count(flag_readmissions(adm), "patient_id", "date_of_admission", "admission_id")
-    followed = flagged.where("is_readmission").select(F.col("prev_id").alias("admission_id"), F.lit(1.0).alias("label"))
-    gap_days = (F.unix_micros("date_of_admission") - F.unix_micros("prev_ts")) / F.lit(float(MICROS_PER_DAY))
+    known = distinct_admissions(admission, ["condition_id", "insurance_id", "admission_type", "date_of_admission"])
+    number = lambda c, missing: F.coalesce(F.col(c).cast("double"), F.lit(missing))
+    text = lambda c: F.coalesce(c, F.lit("unknown")).alias(c)
     return (
-        flagged.join(followed, "admission_id", "left")
+        describe_admissions(admission)
+        .join(known, "admission_id")
         .join(patient.select("patient_id", "age", "gender"), "patient_id", "left")
         .join(condition, "condition_id", "left")
         .join(insurer, "insurance_id", "left")
         .select(
             "admission_id",
             "patient_id",
-            F.coalesce("label", F.lit(0.0)).alias("label"),
-            F.coalesce(F.col("age").cast("double"), F.lit(-1.0)).alias("age"),
-            F.coalesce("gender", F.lit("unknown")).alias("gender"),
-            F.coalesce("admission_type", F.lit("unknown")).alias("admission_type"),
-            F.coalesce("condition_name", F.lit("unknown")).alias("condition_name"),
-            F.coalesce("provider_name", F.lit("unknown")).alias("provider_name"),
-            F.col("is_readmission").cast("double").alias("is_readmission"),
-            F.col("prior_rows").cast("double").alias("prior_admissions"),
-            F.coalesce(F.least(gap_days, F.lit(3650.0)), F.lit(3650.0)).alias("days_since_previous"),
-            F.coalesce(floor_days_between("date_of_admission", "discharge_date").cast("double"), F.lit(-1.0)).alias("los"),
+            "date_of_admission",
+            F.col("readmitted").cast("double").alias("label"),
+            number("age", -1.0).alias("age"),
+            text("gender"),
+            text("admission_type"),
+            text("condition_name"),
+            text("provider_name"),
+            F.log1p(F.col("prior_admissions").cast("double")).alias("prior_admissions"),
+            F.log1p(F.greatest(F.col("prior_billing").cast("double"), F.lit(0.0))).alias("prior_billing"),
+            number("last_stay_days", -1.0).alias("last_stay_days"),
+            F.least(number("days_since_discharge", 3650.0), F.lit(3650.0)).alias("days_since_discharge"),
+            (number("days_since_discharge", 3650.0) <= 30).cast("double").alias("back_soon"),
         )
     )
 
 
 def train_readmission_model(features: DataFrame) -> DataFrame:
-    """Fit logistic regression on the training rows; score every admission.
+    """Fit logistic regression on the earlier admissions; score all of them.
 
-    Returns (admission_id, patient_id, label, score, held_out).
+    The latest fifth of the labelled admissions is held out, so the model is judged
+    on a time that it has not seen.  Returns (admission_id, patient_id, label, score,
+    held_out); an admission without a label is scored, but neither trains nor judges.
     """
     categorical = ["gender", "admission_type", "condition_name", "provider_name"]
-    assembler = VectorAssembler(
-        inputCols=["age", "is_readmission", "prior_admissions", "days_since_previous", "los"] + [f"{c}_vec" for c in categorical],
-        outputCol="features",
+    numbers = ["age", "prior_admissions", "prior_billing", "last_stay_days", "days_since_discharge", "back_soon"]
+    assembler = VectorAssembler(inputCols=numbers + [f"{c}_vec" for c in categorical], outputCol="features")
+    labelled = F.col("label").isNotNull()
+    since = features.where(labelled).agg(F.percentile_approx("date_of_admission", 1 - 1 / HELD_OUT_SHARE)).first()[0]
+    late = labelled & (F.col("date_of_admission") > F.lit(since))
+    model = Pipeline(stages=_encoders(categorical) + [assembler, LogisticRegression(maxIter=50, regParam=0.001)]).fit(
+        features.where(labelled & ~late)
     )
-    model = Pipeline(
-        stages=_encoders(categorical) + [assembler, LogisticRegression(maxIter=50, regParam=0.01)]
-    ).fit(features.where(~held_out("admission_id")))
-    scored = model.transform(features)
-    return scored.select(
-        "admission_id",
-        "patient_id",
-        "label",
-        vector_to_array("probability")[1].alias("score"),
-        held_out("admission_id").alias("held_out"),
+    return model.transform(features).select(
+        "admission_id", "patient_id", "label", vector_to_array("probability")[1].alias("score"), late.alias("held_out")
     )
 
 
@@ -107,15 +102,10 @@ def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return train_readmission_model(features)
 
 
-def stay_features(admission: DataFrame, patient: DataFrame) -> DataFrame:
-    """Admissions with a discharge: condition, type, age, hospital and the stay in days."""
-    from wardbook.plans.common import distinct_admissions
-
-    adm = distinct_admissions(
-        admission, ["patient_id", "condition_id", "hospital_id", "admission_type", "date_of_admission", "discharge_date"]
-    ).where(F.col("discharge_date").isNotNull())
-    return adm.join(patient.select("patient_id", "age"), "patient_id", "left").select(
-        "admission_id",
+def stay_features(stay: DataFrame, patient: DataFrame) -> DataFrame:
+    """Finished stays with condition, type, age and hospital, and their length in days."""
+    return stay.join(patient.select("patient_id", "age"), "patient_id", "left").select(
+        "stay_id",
         F.col("condition_id").cast("string").alias("condition"),
         F.coalesce("admission_type", F.lit("unknown")).alias("admission_type"),
         F.coalesce(F.col("age").cast("double"), F.lit(-1.0)).alias("age"),
@@ -125,24 +115,22 @@ def stay_features(admission: DataFrame, patient: DataFrame) -> DataFrame:
 
 
 def train_stay_model(features: DataFrame) -> DataFrame:
-    """Fit ridge regression on the training rows; predict every admission's stay.
+    """Fit ridge regression on the training rows; predict every stay.
 
     One-hot categories with an L2 penalty shrink toward the overall mean
-    stay, so categories with few admissions do not overfit.
+    stay, so categories with few stays do not overfit.
 
-    Returns (admission_id, los, prediction, held_out).
+    Returns (stay_id, los, prediction, held_out).
     """
     categorical = ["condition", "admission_type", "hospital"]
     assembler = VectorAssembler(inputCols=["age"] + [f"{c}_vec" for c in categorical], outputCol="features")
     model = Pipeline(
         stages=_encoders(categorical)
         + [assembler, LinearRegression(labelCol="los", regParam=0.1, elasticNetParam=0.0, maxIter=50)]
-    ).fit(features.where(~held_out("admission_id")))
-    return model.transform(features).select(
-        "admission_id", "los", "prediction", held_out("admission_id").alias("held_out")
-    )
+    ).fit(features.where(~held_out("stay_id")))
+    return model.transform(features).select("stay_id", "los", "prediction", held_out("stay_id").alias("held_out"))
 
 
 def length_of_stay_model(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted length of stay from condition, admission type, age and hospital."""
-    return train_stay_model(stay_features(read_table(spark, root, "wh_admission"), read_table(spark, root, "wh_patient")))
+    """Predicted length of the register's finished stays from condition, admission type, age and hospital."""
+    return train_stay_model(stay_features(read_table(spark, root, "wh_stay"), read_table(spark, root, "wh_patient")))
