@@ -30,6 +30,8 @@ HASHES_PER_HALF = 2
 PAIRS_AT_ONCE = 64
 #: Shingles are ordered by the size of their bucket.  Any order gives the same links.
 RARITY_BITS = 20
+#: Ids are looked up by bucket, so what every task gets has at most this many rows.
+ID_BUCKETS = 1 << 20
 
 SIGNATURE = pa.struct(
     [("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("keys", pa.list_(pa.int64()))]
@@ -103,8 +105,21 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out))
 
 
+def texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the documents in ``ids`` (one column), and some others.
+
+    Most documents are in no pair.  They are left out by the bucket of their id before
+    texts are shuffled.
+    """
+    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(ID_BUCKETS))
+    wanted = ids.select(bucket(ids.columns[0]).alias("bucket")).distinct()
+    return texts.join(F.broadcast(wanted), bucket("doc_id") == F.col("bucket"), "left_semi")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` of ids a and b with ``alike``: whether their texts reach the similarity."""
+    pairs = stored(pairs, "pairs")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b"))), texts)
     similar.__annotations__.update({"left": pa.Array, "right": pa.Array, "return": pa.Array})
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -130,15 +145,16 @@ def bucket_sizes(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def prefix_pairs(members: DataFrame) -> DataFrame:
+def prefix_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Every pair of ``members`` that can be similar and is still needed: ids a and b.
 
-    ``members`` has doc_id, text, component and ``apart``.  A pair is needed if its
+    ``members`` has doc_id, component and ``apart``.  A pair is needed if its
     components differ and one of the two is ``apart``.  With shingles in one order
     for all, rare ones first, similar sets of sizes n and m have their first common
     shingle so early that enough others can follow it in both.
     """
-    sizes = members.sparkSession.sparkContext.broadcast(bucket_sizes(members))
+    texts = texts_of(members.select("doc_id"), texts)
+    sizes = members.sparkSession.sparkContext.broadcast(bucket_sizes(texts))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +174,7 @@ def prefix_pairs(members: DataFrame) -> DataFrame:
                 row += block.n
 
     early = stored(
-        members.select("doc_id", "component", "apart", "text").mapInArrow(
+        members.join(texts, "doc_id").select("doc_id", "component", "apart", "text").mapInArrow(
             prefixes, "doc_id bigint, component bigint, apart boolean, shingle bigint, n bigint, rest bigint"
         ),
         "prefixes",
@@ -187,12 +203,10 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     if unlike.isEmpty():
         return components
     members = checked.join(unlike, "a").groupBy("b").agg(F.max(~F.col("alike")).alias("apart"))
-    members = (
-        members.join(components, F.col("b") == F.col("node"), "left")
-        .select(F.col("b").alias("doc_id"), "apart", F.coalesce("component", "b").alias("component"))
-        .join(texts, "doc_id")
+    members = members.join(components, F.col("b") == F.col("node"), "left").select(
+        F.col("b").alias("doc_id"), "apart", F.coalesce("component", "b").alias("component")
     )
-    more = stored(confirmed(prefix_pairs(stored(members, "members")), texts).where("alike").select("a", "b"), "more-links")
+    more = stored(confirmed(prefix_pairs(stored(members, "members"), texts), texts).where("alike").select("a", "b"), "more-links")
     if more.isEmpty():
         return components
     return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
