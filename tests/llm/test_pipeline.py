@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.conftest import data_dir
-from tests.llm.corpus import frame, rows, words
+from tests.llm.corpus import frame, prose, rows, words
 from wardbook.llm import mixing
 
 
@@ -52,3 +52,15 @@ def test_pipeline_keeps_documents_and_shards_them(spark):
     assert out.columns == [*docs.columns, "shard"]
     assert out.select("doc_id").distinct().count() > 0.5 * docs.count()
     assert out.select(*docs.columns).subtract(docs).count() == 0
+
+
+def test_repeats_and_leaks_go_with_or_without_an_id(spark):
+    folder = data_dir("sf0.001")
+    passage = spark.read.parquet(f"{folder}/benchmark.parquet").orderBy("item_id").first().text
+    texts = [(1, prose(1, 90)), (1, prose(1, 90)), (None, prose(2, 90)), (None, prose(2, 90)), (None, prose(3, 90)), (7, prose(3, 90) + " end")]
+    texts += [(None, prose(4, 80) + "\n" + passage), (8, prose(5, 80) + "\n" + passage), (9, prose(6, 80))]
+    docs = frame(spark, [(i, t, "a", *[7] * 12) for i, t in texts])
+    once = corpus_pipeline.near_duplicates(spark, docs, folder)
+    assert sorted(r.text[:20] for r in once.collect()) == sorted(prose(k, 9)[:20] for k in range(1, 7))
+    clean = corpus_pipeline.benchmark_leaks(spark, docs, folder)
+    assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in texts if passage not in t)

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.tables import read
@@ -135,36 +136,53 @@ def labelled_features(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
+    # Every fifth row of each class is held out, so both parts have a class of two rows or more.
+    of_class = Window.partitionBy("quality", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = chosen.withColumn("held_out", F.row_number().over(of_class) % 5 == 2)
     features = F.arrow_udf(struct_udf(_features, FEATURES), "columns array<int>, values array<double>")
     vector = F.udf(lambda c, v: Vectors.sparse(2 << BITS, c, v), VectorUDT())
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", "toxic", features("text").alias("f"))
-        .select("doc_id", "quality", "toxic", vector("f.columns", "f.values").alias("features"))
+        .select("quality", "toxic", "held_out", features("text").alias("f"))
+        .select("quality", "toxic", "held_out", vector("f.columns", "f.values").alias("features"))
     )
 
 
-def fit(features: DataFrame, label: str) -> LinearModel | None:
-    """Fit on four fifths of the rows and calibrate on the rest; None if either lacks a class."""
-    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(5)) == 0
-    parts = [features.where(~held_out), features.where(held_out)]
-    if any(p.select(label).distinct().count() < 2 for p in parts):
-        return None
+def calibrated(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the log-odds of ``good`` as a line of the score, by Newton's method."""
+    middle, spread = scores.mean(), scores.std() or 1.0
+    x = np.column_stack([(scores - middle) / spread, np.ones(len(scores))])
+    line = np.zeros(2)
+    # A small penalty keeps the slope finite when a score tells all rows apart.
+    penalty = np.array([0.01, 1e-9])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ line, -500, 500)))
+        slope = x.T @ (p - good) / len(good) + penalty * line
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x / len(good) + np.diag(penalty), slope)
+        line -= np.clip(step, -2, 2)
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(line[0] / spread), float(line[1] - line[0] * middle / spread)
+
+
+def fit(features: DataFrame, label: str) -> LinearModel:
+    """Fit on four fifths of the rows and calibrate on the rest."""
     model = LogisticRegression(
         labelCol=label, regParam=L1_PENALTY, elasticNetParam=1.0, standardization=False, maxIter=25, tol=1e-4
-    ).fit(parts[0])
-    margin = F.udf(lambda v: Vectors.dense([float(v[1])]), VectorUDT())
-    scored = model.transform(parts[1]).select(label, margin("rawPrediction").alias("score"))
-    line = LogisticRegression(labelCol=label, featuresCol="score", regParam=0.01).fit(scored)
-    slope = float(line.coefficients[0])
-    return LinearModel(model.coefficients.toArray(), slope, float(line.intercept) + slope * float(model.intercept))
+    ).fit(features.where("NOT held_out"))
+    scored = model.transform(features.where("held_out")).select(label, vector_to_array("rawPrediction")[1].alias("score")).toArrow()
+    slope, offset = calibrated(scored["score"].to_numpy(), scored[label].to_numpy())
+    return LinearModel(model.coefficients.toArray(), slope, offset + slope * float(model.intercept))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> dict[str, LinearModel | None]:
+    """A model for each label; None if the labelled rows that train or calibrate it lack a class."""
     features = labelled_features(docs, labels, max_rows).repartition(3).persist()
     try:
-        return {label: fit(features, label) for label in ("quality", "toxic")}
+        found = features.select("held_out", "quality", "toxic").distinct().collect()
+        seen = {label: {(r.held_out, r[label]) for r in found} for label in ("quality", "toxic")}
+        return {label: fit(features, label) if len(kinds) == 4 else None for label, kinds in seen.items()}
     finally:
         features.unpersist()
 
