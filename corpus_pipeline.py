@@ -20,16 +20,33 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return quality.judge(docs, read(spark, folder, "labels")).where("_quality.kept").select(*docs.columns)
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with one of each set of rows that are equal in id and text."""
+    row = F.xxhash64("doc_id", "text")
+    repeated = stored(docs.groupBy(row.alias("_row")).agg(F.count("*").alias("n")).where("n > 1").select("_row"), "repeated-rows")
+    if repeated.isEmpty():
+        return docs
+    keyed = docs.withColumn("_row", row)
+    once = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(repeated, "_row", "left_anti").unionByName(once).select(*docs.columns)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates; rows without an id stay."""
-    groups = near_dedup.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near-duplicates, and one of each repeated row.
+
+    A row without an id goes by a hash of its text.
+    """
+    rows = without_repeats(docs).withColumn("_id", F.coalesce("doc_id", F.xxhash64("text")))
+    groups = near_dedup.near_duplicates(rows.select(F.col("_id").alias("doc_id"), "text"))
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
+    return rows.join(later, "_id", "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    leaks = decontamination.contaminated(docs, read(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark passage, with an id or without."""
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    leaks = decontamination.contaminated(rows.select(F.col("_text").alias("doc_id"), "text"), read(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_text")).distinct(), "_text", "left_anti").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
