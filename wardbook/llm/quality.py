@@ -25,6 +25,8 @@ from wardbook.llm.textbytes import TextBlock, lists, mix, repeated, struct_udf
 BITS = 16
 CHARACTERS = 3
 CHARACTER_SCALE = 200.0
+#: Every character starts an n-gram, so a block takes some hundred times its size in memory.
+BLOCK_BYTES = 1 << 18
 SYMBOLS = b"[#*$%&|<>]"[1:-1]
 MIN_WORDS = 50
 MAX_TRAINING_ROWS = 8_000
@@ -139,7 +141,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
     # Every fifth row of each class is held out, so both parts have a class of two rows or more.
     of_class = Window.partitionBy("quality", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = chosen.withColumn("held_out", F.row_number().over(of_class) % 5 == 2)
-    features = F.arrow_udf(struct_udf(_features, FEATURES), "columns array<int>, values array<double>")
+    features = F.arrow_udf(struct_udf(_features, FEATURES, BLOCK_BYTES), "columns array<int>, values array<double>")
     vector = F.udf(lambda c, v: Vectors.sparse(2 << BITS, c, v), VectorUDT())
     return (
         docs.select("doc_id", "text")
@@ -212,7 +214,7 @@ def assess(spark: SparkSession, models: dict[str, LinearModel | None], text: Col
         return out
 
     ddl = ", ".join(f"{f.name} {'double' if pa.types.is_floating(f.type) else 'bigint'}" for f in schema)
-    return F.arrow_udf(struct_udf(measure, schema), ddl).asNondeterministic()(text)
+    return F.arrow_udf(struct_udf(measure, schema, BLOCK_BYTES), ddl).asNondeterministic()(text)
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:

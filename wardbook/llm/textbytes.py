@@ -131,10 +131,12 @@ def lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
 
 
-def struct_udf(measure: Callable[[TextBlock], dict], schema: pa.StructType) -> Callable[[pa.Array], pa.Array]:
+def struct_udf(
+    measure: Callable[[TextBlock], dict], schema: pa.StructType, size: int = BLOCK_BYTES
+) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to structs that works block by block."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return struct_of((measure(b) for b in blocks(texts)), schema)
+        return struct_of((measure(b) for b in blocks(texts, size)), schema)
 
     return apply
