@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import frame, prose, rows, words
 from wardbook.llm import decontamination, line_dedup, near_dedup, suffix_dedup
 from wardbook.llm.components import connected_components
+from wardbook.llm.tables import with_copy
 
 
 def shingles(text):
@@ -58,13 +59,17 @@ def test_components_of_a_long_chain(spark):
 
 def without_repeats(data):
     """Every 100-byte string that starts earlier is removed, string by string."""
-    seen, out = {}, []
-    for i, text in sorted(((r[0] if r[0] is not None else 1 << 62, r[1] or "") for r in data)):
+    documents = [(r[0] if r[0] is not None else 1 << 62, r[1] or "") for r in data]
+    first, out = {}, []
+    for i, text in documents:
+        raw = text.encode()
+        for p in range(len(raw) - 99):
+            first[raw[p : p + 100]] = min(first.get(raw[p : p + 100], (i, p)), (i, p))
+    for i, text in documents:
         raw = text.encode()
         gone = bytearray(len(raw))
         for p in range(len(raw) - 99):
-            first = seen.setdefault(raw[p : p + 100], (i, p))
-            if first < (i, p):
+            if first[raw[p : p + 100]] < (i, p):
                 gone[p : p + 100] = b"x" * 100
         out.append((text, bytes(b for b, g in zip(raw, gone) if not g)))
     return sorted(out)
@@ -85,6 +90,15 @@ def test_repeated_passages_are_removed(spark, monkeypatch, group_most):
         assert raw == bytes(r.kept)
 
 
+def test_passages_of_rows_that_share_an_id_or_have_none(spark):
+    """Hundreds of each, some equal: only what occurs at an earlier place goes."""
+    shared = prose(20, 30)
+    texts = [prose(1000 + i, 25) + (f" {i}" * (i % 7) + shared if i % 5 == 0 else "") for i in range(500)]
+    data = [(None if i % 2 else i % 3, t, "a", *[7] * 12) for i, t in enumerate(texts + texts[:40])]
+    got = suffix_dedup.drop_repeated_passages(frame(spark, data)).collect()
+    assert sorted((r.text, bytes(r.kept)) for r in got) == without_repeats(data)
+
+
 def test_no_passages_in_an_empty_table(spark):
     assert suffix_dedup.drop_repeated_passages(frame(spark, [])).count() == 0
 
@@ -98,6 +112,32 @@ def test_lines_one_word_apart_repeat(spark):
     assert line_dedup.repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_lines_of_rows_that_share_an_id(spark):
+    """Against a comparison of each line with all before it."""
+    rnd = random.Random(3)
+    pool = [prose(i, 7).split() for i in range(60)]
+
+    def line():
+        words_ = list(rnd.choice(pool))
+        words_[rnd.randrange(7)] = rnd.choice(["x", "y", words_[0]])
+        return " ".join(words_)
+
+    texts = ["\n".join(line() for _ in range(rnd.randint(1, 6))) for _ in range(40)]
+    data = [(-7 + i % 2, t, "a", *[7] * 12) for i, t in enumerate(texts)] + [(5, texts[0], "a", *[7] * 12)] * 3
+    order = {(r.doc_id, r.text): r.copy for r in with_copy(frame(spark, data)).collect()}
+    assert len(set(order.values())) == len(order)
+    got = line_dedup.repeated_lines(frame(spark, data)).collect()
+    lines, expected = [], []
+    for doc, copy, text in sorted((d, c, t) for (d, t), c in order.items()):
+        for i, one in enumerate(text.split("\n")):
+            lines.append(((doc, copy, i), one.split()))
+    for j, (at, one) in enumerate(lines):
+        if any(line_dedup.one_edit_apart(one, other) for _, other in lines[:j]):
+            expected += [(at[0], at[2])] * (3 if at[0] == 5 else 1)
+    assert sorted((r.doc_id, r.line) for r in got) == sorted(expected)
+    assert all((r.first_doc_id, r.first_line) in {(at[0], at[2]) for at, _ in lines} for r in got)
+
+
 def test_benchmark_passages_and_paraphrases_are_found(spark):
     items = [(i, prose(200 + i, 40)) for i in range(30)] + [(98, None), (99, "...")]
     changed = items[4][1].split()

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.tables import read, stored
+from wardbook.llm.tables import read, stored, with_copy
 from wardbook.llm.textbytes import BASE, TextBlock, powers, lists, mix, struct_udf
 
 #: Shorter lines go only if they are equal to an earlier one.
 MIN_WORDS = 5
-#: More lines than a text can have.
+#: More lines than a text can have, and more rows than may share ids.
 LINES_MOST = 1 << 31
 
 LINE = pa.struct([("line", pa.int32()), ("key", pa.int64()), ("halves", pa.list_(pa.int64()))])
@@ -161,16 +161,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id, or a smaller line number in the same document;
     lines count from 0.  Spacing between words does not matter.  Lines are judged
     on the input.  Lines without a word never repeat.  Rows without an id are left
-    out, and rows that share one are read as one document.
+    out.  Rows that share one follow each other in a fixed order; those with the same
+    text too are one document.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    docs = with_copy(docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL"))
     split = F.arrow_udf(
         struct_udf(_lines, pa.struct([("lines", pa.list_(LINE))])),
         "lines array<struct<line:int,key:bigint,halves:array<bigint>>>",
     ).asNondeterministic()
     # A line's place in the corpus as one number, which aggregates fast.
-    place = (F.col("doc_id").cast("decimal(20,0)") * F.lit(LINES_MOST) + F.col("line")).cast("decimal(31,0)")
-    every = docs.select("doc_id", split("text").alias("s")).select("doc_id", F.inline("s.lines"))
+    row = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINES_MOST * LINES_MOST)
+    place = (row + F.col("copy") * F.lit(LINES_MOST) + F.col("line")).cast("decimal(38,0)")
+    every = docs.select("doc_id", "copy", split("text").alias("s")).select("doc_id", "copy", F.inline("s.lines"))
     every = stored(every.withColumn("at", place), "lines")
     earliest = stored(every.groupBy("key").agg(F.min("at").alias("first")), "distinct-lines")
 
@@ -179,11 +181,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     hopeful = halves.join(met, "half").select("key").distinct().join(earliest, "key")
     _picked.__annotations__ = {"texts": pa.Array, "numbers": pa.Array, "return": pa.Array}
     pick = F.arrow_udf(_picked, "array<string>").asNondeterministic()
+    once = docs.where("copy = 0").unionByName(docs.where("copy > 0").dropDuplicates(["doc_id", "copy"]))
     texts = (
-        hopeful.join(every.select(F.col("at").alias("first"), "key", "doc_id", "line"), ["key", "first"])
-        .groupBy("doc_id")
+        hopeful.join(every.select(F.col("at").alias("first"), "key", "doc_id", "copy", "line"), ["key", "first"])
+        .groupBy("doc_id", "copy")
         .agg(F.collect_set(F.struct("key", "first", "line")).alias("lines"))
-        .join(docs, "doc_id")
+        .join(once, ["doc_id", "copy"])
         .select(F.arrays_zip("lines", pick("text", F.col("lines.line")).alias("text")).alias("z"))
         .select(F.inline("z"))
         .select("lines.key", F.col("lines.first").alias("at"), "text")
@@ -191,7 +194,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = _near(stored(texts, "hopeful-lines"))
 
     source = F.coalesce("earlier", "first")
-    first_doc = F.floor(source / F.lit(LINES_MOST))
+    within = F.pmod(source, F.lit(LINES_MOST * LINES_MOST).cast("decimal(38,0)"))
     return (
         every.join(earliest, "key")
         .join(near, "key", "left")
@@ -199,8 +202,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select(
             "doc_id",
             "line",
-            first_doc.cast("bigint").alias("first_doc_id"),
-            (source - first_doc * F.lit(LINES_MOST)).cast("int").alias("first_line"),
+            ((source - within) / F.lit(LINES_MOST * LINES_MOST)).cast("bigint").alias("first_doc_id"),
+            F.pmod(within, F.lit(LINES_MOST).cast("decimal(38,0)")).cast("int").alias("first_line"),
         )
     )
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.tables import read, stored
+from wardbook.llm.tables import read, stored, with_copy
 from wardbook.llm.textbytes import TextBlock, blocks, lists, mix, struct_udf
 
 LENGTH = 100
@@ -198,7 +198,7 @@ def _shared_by_unequal(found: DataFrame) -> DataFrame:
             spans.append(
                 small.select(batch.alias("batch"), "id", "copy", "start", "bytes")
                 .groupBy("batch")
-                .applyInArrow(_repeats_in_batch, "id bigint, copy smallint, start int, end int")
+                .applyInArrow(_repeats_in_batch, "id bigint, copy bigint, start int, end int")
             )
         large = sized.where(F.col("n") > GROUP_MOST).drop("n")
         if large.isEmpty():
@@ -264,16 +264,16 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, the bytes ``kept`` and the spans ``removed`` (start, end) of each row.
 
     A byte goes if a 100-byte string over it also starts earlier: in a smaller
-    doc_id, or before it in the same text.  Strings are judged on the input.  A
-    null text counts as empty and a null id as the largest.  Rows that share an
-    id are not earlier than each other, so both keep what only they have.  What
-    is left may end inside a character.
+    doc_id, or at a smaller place under the same id.  Strings are judged on the
+    input.  A null text counts as empty and a null id as the largest.  Of rows that
+    share an id, the one with the string at the smaller place keeps it, and at the
+    same place all do.  What is left may end inside a character.
     """
     for f in (_slices, _without):
         f.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    rows = docs.select(
+    rows = with_copy(docs.select("doc_id", "text")).select(
         F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"),
-        F.shiftright(F.xxhash64("text"), 48).cast("smallint").alias("copy"),
+        "copy",
         "doc_id",
         F.coalesce("text", F.lit("")).alias("text"),
     )
@@ -282,6 +282,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         "stretches array<struct<anchor:bigint,stretch:bigint,start:int,end:int,at:int>>",
     ).asNondeterministic()
     every = rows.select("id", "copy", split("text").alias("s")).select("id", "copy", F.inline("s.stretches"))
+    # Rows that share an id have no equal stretches this way, so their places are compared in groups.
+    every = every.withColumn("stretch", F.col("stretch").bitwiseXOR(F.col("copy")))
     anchors = every.groupBy("anchor").agg(
         F.min("id").alias("first"), (F.min("stretch") == F.max("stretch")).alias("equal"), F.count("*").alias("n")
     )
@@ -292,7 +294,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     unequal = unequal.join(owners, "stretch")
     whole = shared.where("equal AND id > first").unionByName(unequal.where("id > first"))
 
-    wanted = unequal.where("id = first").groupBy("id", "copy").agg(F.collect_list(F.struct("anchor", "start", "end", "at")).alias("s"))
+    wanted = unequal.where("id = first").groupBy("id", "copy").agg(F.collect_set(F.struct("anchor", "start", "end", "at")).alias("s"))
     cut = F.arrow_udf(_slices, "array<binary>").asNondeterministic()
     found = (
         wanted.join(rows, ["id", "copy"])
@@ -304,7 +306,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         whole.select("id", "copy", "start", "end")
         .unionByName(_shared_by_unequal(found))
         .groupBy("id", "copy")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     none = F.array().cast("array<struct<start:int,end:int>>")
     without = F.arrow_udf(_without, "kept binary, removed array<struct<start:int,end:int>>").asNondeterministic()
