@@ -19,25 +19,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardbook.llm.tables import read
+from wardbook.llm.tables import read, stored
 
 TOKEN_LIMIT = 512
-SAMPLE_TEXTS = 2_000
-TABLE_PIECES = 50_000
+#: The share of all pieces from which a piece is in the table.
+FREQUENT = 1e-5
 WORKER_CACHE_PIECES = 500_000
 #: The published split pattern of byte-level BPE.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters whose classes are the same in every Unicode version and library.
 #: A text with others, or with a special token, goes to the tokenizer whole.
 UNUSUAL = r"[^\t\n\r -~¡-¬®-ſ–—‘-„…€]|<\|"
+COUNTED = pa.schema([("piece", pa.string()), ("n", pa.int64())])
 
 
 def frequent_pieces(docs: DataFrame, tokenizer: Tokenizer) -> dict[str, int]:
-    """Token counts of at most ``TABLE_PIECES`` pieces, the most frequent of a bounded sample."""
-    found: Counter[str] = Counter()
-    for row in docs.select("text").where("text IS NOT NULL").limit(SAMPLE_TEXTS).toLocalIterator():
-        found.update(regex.findall(PIECES, row.text))
-    pieces = [p for p, _ in found.most_common(TABLE_PIECES) if not regex.search(UNUSUAL, p)]
+    """Token counts of the pieces that make up ``FREQUENT`` of all pieces, so of 1 / ``FREQUENT`` at most.
+
+    A frequent piece is frequent in some task, so tasks report no others.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, found, total = regex.compile(PIECES), Counter(), 0
+        for batch in batches:
+            for text in batch["text"]:
+                some = pieces.findall(text.as_py() or "")
+                found.update(some)
+                total += len(some)
+                if len(found) > WORKER_CACHE_PIECES:
+                    found = Counter({p: n for p, n in found.items() if n >= FREQUENT * total})
+        often = {p: n for p, n in found.items() if n >= FREQUENT * total}
+        yield pa.RecordBatch.from_pydict({"piece": [None, *often], "n": [total, *often.values()]}, COUNTED)
+
+    counts = stored(docs.select("text").mapInArrow(count, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n")), "pieces")
+    total = counts.where("piece IS NULL").agg(F.sum("n")).first()[0] or 0
+    often = counts.where(F.col("piece").isNotNull() & (F.col("n") >= FREQUENT * total)).toArrow()
+    pieces = [p for p in often["piece"].to_pylist() if not regex.search(UNUSUAL, p)]
     return {p: len(e) for p, e in zip(pieces, tokenizer.encode_batch(pieces, add_special_tokens=False))}
 
 
