@@ -28,6 +28,16 @@ def test_tiny_sources_beside_a_huge_one_reach_their_targets(spark):
     assert (got["taken"] <= 2 * got["size"]).all()
 
 
+def test_every_stretch_of_the_mix_is_near_the_weights(spark):
+    data = [(i, "word " * (20 + i % 50), "abc"[i % 3], *[7] * 12) for i in range(3_000)]
+    got = mixing.mix(frame(spark, data), slots=4_096).toPandas()
+    filled = got[["source", "target", "slots"]].explode("slots").dropna().drop_duplicates(["slots"]).sort_values("slots")
+    weights = got.groupby("source").target.first() / got.groupby("source").target.first().sum()
+    for start in range(0, len(filled) - 250, 250):
+        shares = filled.source.iloc[start : start + 250].value_counts(normalize=True)
+        assert (shares.reindex(weights.index, fill_value=0) - weights).abs().max() < 0.03
+
+
 def test_mix_of_odd_rows(spark):
     got = mixing.mix(frame(spark)).collect()
     assert sorted(r["size"] for r in got) == sorted(len(words(r[1])) for r in rows())

@@ -108,7 +108,10 @@ def mix(
     share: float = TOTAL_SHARE,
     slots: int = SLOTS,
 ) -> DataFrame:
-    """Each document's part in the mix: doc_id, source, size, source_size, target and taken words.
+    """Each document's part in the mix: doc_id, source, size, source_size, target, taken words and slots.
+
+    ``slots`` are the places in the mix that the document's words fill, in order;
+    whoever reads the mix slot by slot gets sources near their weights at any point.
 
     Sources are weighted in the order of their names, a null source last.  A null
     text has no words.  A block may end inside a document, so ``taken`` can be any
@@ -138,12 +141,15 @@ def mix(
     taken = (
         parts.join(schedule(docs.sparkSession, sources, slots), ["number", "block"], "left")
         .groupBy(*columns, "number", "start")
-        .agg(F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).cast("bigint").alias("taken"))
+        .agg(
+            F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).cast("bigint").alias("taken"),
+            F.sort_array(F.collect_list(F.when(F.col("words") > 0, F.col("slot")))).alias("slots"),
+        )
     )
-    empty = placed.where("size = 0").select(*columns, F.lit(0).cast("bigint").alias("taken"))
-    return taken.select(*columns, "taken").unionByName(empty)
+    empty = placed.where("size = 0").select(*columns, F.lit(0).cast("bigint").alias("taken"), F.array().cast("array<bigint>").alias("slots"))
+    return taken.select(*columns, "taken", "slots").unionByName(empty)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of half again the corpus takes."""
-    return mix(read(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """How many words of every document a mix of half again the corpus takes, and where in the mix they stand."""
+    return mix(read(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "slots")
