@@ -34,6 +34,18 @@ def test_ids_and_texts_are_those_of_the_library(spark):
     assert word_bpe.round_trip(frame(spark, []), FILE).count() == 0
 
 
+def test_a_round_trip_takes_one_python_step(spark):
+    """Two steps in a row would hold two Python workers for each task."""
+    data = frame(spark)
+    coded = word_bpe.round_trip(data, FILE)
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    vocab = word_bpe.vocabulary(FILE)
+    apart = data.select("doc_id", word_bpe.encode(F.col("text"), vocab, spark).alias("ids"))
+    apart = apart.withColumn("decoded", word_bpe.decode(F.col("ids"), vocab, spark))
+    assert sorted(map(repr, coded.collect())) == sorted(map(repr, apart.collect()))
+
+
 def test_every_document_is_encoded(spark):
     known = Tokenizer.from_file(FILE)
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").toPandas()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from wardbook.llm.tables import read
 from wardbook.llm.textbytes import lists
 
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 100_000
 NEVER = np.int32(np.iinfo(np.int32).max)
 #: Characters whose classes and lower case are the same in every Unicode version.
 #: Texts with others are split by the tokenizers library.
@@ -175,6 +175,51 @@ def encode_words(words: list[str], vocab: Vocabulary) -> tuple[np.ndarray, np.nd
     return symbols[np.repeat(start, counts) + np.arange(counts.sum())], counts
 
 
+def encoder(vocab: Vocabulary) -> Callable[[pa.Array], Iterator[pa.Array]]:
+    """A function that gives the ids of each text, for some texts at a time."""
+    find, unusual = regex.compile(vocab.words).findall, regex.compile(UNUSUAL)
+    special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocab.special, key=len, reverse=True))) + ")")
+    raw = {letter: b for b, letter in enumerate(byte_letters())}
+
+    def split(text: str) -> list[str]:
+        if not unusual.search(text):
+            return find(text.lower())
+        normalizer, splitter = vocab.rules
+        parts = splitter.pre_tokenize_str(normalizer.normalize_str(text))
+        return [bytes(raw[x] for x in part).decode() for part, _ in parts]
+
+    def words_of(text: str | None) -> list[str]:
+        if not text:
+            return []
+        if not vocab.special or not special.search(text):
+            return split(text)
+        return [w for part in special.split(text) if part for w in ([part] if part in vocab.special else split(part))]
+
+    def ids_of(texts: pa.Array) -> Iterator[pa.Array]:
+        words: list[str] = []
+        ends: list[int] = []
+        for i, text in enumerate(texts):
+            words += words_of(text.as_py())
+            ends.append(len(words))
+            if len(words) >= WORDS_AT_ONCE or i == len(texts) - 1:
+                ids, n = encode_words(words, vocab) if words else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+                yield lists(ids, np.diff(np.concatenate([[0], np.cumsum(n)])[np.array([0, *ends])]))
+                words, ends = [], []
+
+    return ids_of
+
+
+def written(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The tokens of each row's ids, joined by spaces."""
+    flat = ids.flatten()
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
+    found = tokens.take(pc.if_else(known, flat, None))
+    there = found.is_valid().to_numpy(zero_copy_only=False)
+    edges = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+    counts = np.diff(np.concatenate([[0], np.cumsum(there)])[edges])
+    return pc.binary_join(lists(found.drop_null(), counts), " ")
+
+
 def encode(text: Column, vocab: Vocabulary, spark: SparkSession) -> Column:
     """The ids of each text, without added special tokens; a null text has none.
 
@@ -183,38 +228,9 @@ def encode(text: Column, vocab: Vocabulary, spark: SparkSession) -> Column:
     shared = spark.sparkContext.broadcast(vocab)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab = shared.value
-        find, unusual = regex.compile(vocab.words).findall, regex.compile(UNUSUAL)
-        special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocab.special, key=len, reverse=True))) + ")")
-        raw = {letter: b for b, letter in enumerate(byte_letters())}
-
-        def split(text: str) -> list[str]:
-            if not unusual.search(text):
-                return find(text.lower())
-            normalizer, splitter = vocab.rules
-            parts = splitter.pre_tokenize_str(normalizer.normalize_str(text))
-            return [bytes(raw[x] for x in part).decode() for part, _ in parts]
-
-        def words_of(text: str | None) -> list[str]:
-            if not text:
-                return []
-            if not vocab.special or not special.search(text):
-                return split(text)
-            return [w for part in special.split(text) if part for w in ([part] if part in vocab.special else split(part))]
-
+        ids_of = encoder(shared.value)
         for batch in batches:
-            ids, counts = [np.zeros(0, np.int32)], []
-            words: list[str] = []
-            ends: list[int] = []
-            for i, text in enumerate(batch):
-                words += words_of(text.as_py())
-                ends.append(len(words))
-                if len(words) >= WORDS_AT_ONCE or i == len(batch) - 1:
-                    found, n = encode_words(words, vocab) if words else (ids[0], np.zeros(0, np.int64))
-                    ids.append(found)
-                    counts.append(np.diff(np.concatenate([[0], np.cumsum(n)])[np.array([0, *ends])]))
-                    words, ends = [], []
-            yield lists(np.concatenate(ids), np.concatenate([np.zeros(0, np.int64), *counts]))
+            yield from ids_of(batch)
 
     apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(apply, "array<int>").asNondeterministic()(text)
@@ -230,24 +246,28 @@ def decode(ids: Column, vocab: Vocabulary, spark: SparkSession) -> Column:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(shared.value, pa.string())
         for batch in batches:
-            flat = batch.flatten()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-            found = tokens.take(pc.if_else(known, flat, None))
-            there = found.is_valid().to_numpy(zero_copy_only=False)
-            edges = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy())])
-            counts = np.diff(np.concatenate([[0], np.cumsum(there)])[edges])
-            yield pc.binary_join(lists(found.drop_null(), counts), " ")
+            yield written(batch, tokens)
 
     apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(apply, "string")(ids)
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id``, the ``ids`` of each text and the text ``decoded`` from them."""
-    vocab, spark = vocabulary(tokenizer_file), docs.sparkSession
-    return docs.select("doc_id", encode(F.col("text"), vocab, spark).alias("ids")).withColumn(
-        "decoded", decode(F.col("ids"), vocab, spark)
-    )
+    """``doc_id``, the ``ids`` of each text and the text ``decoded`` from them.
+
+    One function does what ``encode`` and ``decode`` do, so a task needs one Python worker.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_file))
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids_of, tokens = encoder(shared.value), pa.array(shared.value.tokens, pa.string())
+        for batch in batches:
+            for ids in ids_of(batch):
+                yield pa.StructArray.from_arrays([ids, written(ids, tokens)], ["ids", "decoded"])
+
+    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    coded = F.arrow_udf(apply, "ids array<int>, decoded string").asNondeterministic()("text")
+    return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
