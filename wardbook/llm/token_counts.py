@@ -24,6 +24,8 @@ from wardbook.llm.tables import read, stored
 TOKEN_LIMIT = 512
 #: The share of all pieces from which a piece is in the table.
 FREQUENT = 1e-5
+#: A task that met a piece fewer times does not report it: encoding it costs little there.
+REPORTED_FROM = 16
 WORKER_CACHE_PIECES = 500_000
 #: The published split pattern of byte-level BPE.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,7 +38,8 @@ COUNTED = pa.schema([("piece", pa.string()), ("n", pa.int64())])
 def frequent_pieces(docs: DataFrame, tokenizer: Tokenizer) -> dict[str, int]:
     """Token counts of the pieces that make up ``FREQUENT`` of all pieces, so of 1 / ``FREQUENT`` at most.
 
-    A frequent piece is frequent in some task, so tasks report no others.
+    A frequent piece is frequent in some task, so tasks report no others.  In a small
+    task every piece makes up that share, so it must also occur ``REPORTED_FROM`` times.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +51,7 @@ def frequent_pieces(docs: DataFrame, tokenizer: Tokenizer) -> dict[str, int]:
                 total += len(some)
                 if len(found) > WORKER_CACHE_PIECES:
                     found = Counter({p: n for p, n in found.items() if n >= FREQUENT * total})
-        often = {p: n for p, n in found.items() if n >= FREQUENT * total}
+        often = {p: n for p, n in found.items() if n >= max(FREQUENT * total, REPORTED_FROM)}
         yield pa.RecordBatch.from_pydict({"piece": [None, *often], "n": [total, *often.values()]}, COUNTED)
 
     counts = stored(docs.select("text").mapInArrow(count, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n")), "pieces")
