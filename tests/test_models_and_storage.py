@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
 from wardbook.plans import analytics as A
 from wardbook.plans import storage as ST
-from wardbook.plans.models import length_of_stay_model, readmission_risk_model
+from wardbook.plans.models import length_of_stay_model, readmission_risk_model, train_stay_model
 from wardbook.sources.layouts import admissions_between
 
 
@@ -36,6 +36,22 @@ def test_stay_model_beats_the_mean_on_held_out_rows(spark):
     assert pred.where("not held_out").count() > 3 * pred.where("held_out").count() > 0
 
 
+def test_training_computes_the_features_once(spark):
+    rows = [(i, i % 7, f"c{i % 3}", f"t{i % 2}", float(i % 50), f"h{i % 5}", float(i % 9)) for i in range(300)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    stays = spark.createDataFrame(
+        rows, "stay_id bigint, n int, condition string, admission_type string, age double, hospital string, los double"
+    )
+    assert train_stay_model(stays.mapInArrow(count, stays.schema)).count() == 300
+    assert seen.value == 300
+
+
 def test_clustered_table_round_trips_and_gives_the_same_readmissions(spark, tmp_out):
     root = data_dir("odd")
     clustered = ST.clustered_admissions(spark, root, location=tmp_out + "/clustered", buckets=4)

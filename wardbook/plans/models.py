@@ -2,6 +2,7 @@
 
 Both models build features with DataFrame joins, encode categories with
 ``StringIndexer`` and ``OneHotEncoder``, and train distributed estimators.
+Training reads the features several times, so they are written to the shared folder once.
 Readmissions are held out by date and stays by a hash of their id, so the split is
 stable across runs and needs no driver-side sampling.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from wardbook.functions import floor_days_between
 from wardbook.plans.common import distinct_admissions
 from wardbook.plans.operations import describe_admissions
+from wardbook.session import scratch_path
 from wardbook.sources.warehouse import read_table
 
 HELD_OUT_SHARE = 5  # one row in five is held out
@@ -29,11 +31,18 @@ def held_out(id_col: str) -> F.Column:
 
 
 def _encoders(categorical: list[str]) -> list:
-    stages = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
-    return stages
+    """Stages that encode all categories in one pass over the rows."""
+    indexes, vectors = [f"{c}_idx" for c in categorical], [f"{c}_vec" for c in categorical]
+    return [
+        StringIndexer(inputCols=categorical, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
+    ]
+
+
+def _written(features: DataFrame) -> DataFrame:
+    path = scratch_path(features.sparkSession, "model-features")
+    features.write.parquet(path)
+    return features.sparkSession.read.schema(features.schema).parquet(path)
 
 
 def readmission_features(admission: DataFrame, patient: DataFrame, condition: DataFrame, insurer: DataFrame) -> DataFrame:
@@ -80,6 +89,7 @@ def train_readmission_model(features: DataFrame) -> DataFrame:
     categorical = ["gender", "admission_type", "condition_name", "provider_name"]
     numbers = ["age", "prior_admissions", "prior_billing", "last_stay_days", "days_since_discharge", "back_soon"]
     assembler = VectorAssembler(inputCols=numbers + [f"{c}_vec" for c in categorical], outputCol="features")
+    features = _written(features)
     labelled = F.col("label").isNotNull()
     since = features.where(labelled).agg(F.percentile_approx("date_of_admission", 1 - 1 / HELD_OUT_SHARE)).first()[0]
     late = labelled & (F.col("date_of_admission") > F.lit(since))
@@ -122,6 +132,7 @@ def train_stay_model(features: DataFrame) -> DataFrame:
 
     Returns (stay_id, los, prediction, held_out).
     """
+    features = _written(features)
     categorical = ["condition", "admission_type", "hospital"]
     assembler = VectorAssembler(inputCols=["age"] + [f"{c}_vec" for c in categorical], outputCol="features")
     model = Pipeline(
