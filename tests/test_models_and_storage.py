@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
 from wardbook.plans import analytics as A
+from wardbook.plans import models
 from wardbook.plans import storage as ST
 from wardbook.plans.models import length_of_stay_model, readmission_risk_model, train_stay_model
 from wardbook.sources.layouts import admissions_between
@@ -52,6 +55,26 @@ def test_training_computes_the_features_once(spark):
     assert seen.value == 300
 
 
+def test_stay_model_keeps_no_matrix_of_hospitals(spark, monkeypatch):
+    """The model must give the exact solver's predictions without using it."""
+    rows = [(i, "c", "t", float(i % 50), f"h{i % 40}", float(i % 40 + i % 3)) for i in range(2_000)]
+    stays = spark.createDataFrame(
+        rows, "stay_id bigint, condition string, admission_type string, age double, hospital string, los double"
+    )
+    solvers = []
+
+    def regression(**options):
+        solvers.append(options.get("solver"))
+        return LinearRegression(**options)
+
+    monkeypatch.setattr(models, "LinearRegression", regression)
+    got = {r.stay_id: r.prediction for r in train_stay_model(stays).collect()}
+    monkeypatch.setattr(models, "LinearRegression", lambda **options: LinearRegression(**options | {"solver": "normal"}))
+    want = {r.stay_id: r.prediction for r in train_stay_model(stays).collect()}
+    assert solvers == ["l-bfgs"]
+    assert got == pytest.approx(want, abs=1e-3)
+
+
 def test_clustered_table_round_trips_and_gives_the_same_readmissions(spark, tmp_out):
     root = data_dir("odd")
     clustered = ST.clustered_admissions(spark, root, location=tmp_out + "/clustered", buckets=4)

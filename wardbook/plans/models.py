@@ -134,10 +134,11 @@ def train_stay_model(features: DataFrame) -> DataFrame:
     """
     features = _written(features)
     categorical = ["condition", "admission_type", "hospital"]
+    # The exact solver's matrix would grow with the square of the number of hospitals.
     assembler = VectorAssembler(inputCols=["age"] + [f"{c}_vec" for c in categorical], outputCol="features")
     model = Pipeline(
         stages=_encoders(categorical)
-        + [assembler, LinearRegression(labelCol="los", regParam=0.1, elasticNetParam=0.0, maxIter=50)]
+        + [assembler, LinearRegression(labelCol="los", solver="l-bfgs", regParam=0.1, elasticNetParam=0.0, maxIter=50)]
     ).fit(features.where(~held_out("stay_id")))
     return model.transform(features).select("stay_id", "los", "prediction", held_out("stay_id").alias("held_out"))
 
