@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wardbook.operators.quantiles import box_stats
-from wardbook.plans import dashboard, ingest, quality, star
+from wardbook.plans import dashboard, incremental, ingest, quality, star
+from wardbook.sources.feed import FEED_FIELDS, read_feed, read_feed_csv
 from wardbook.streaming.feed_stream import readmission_alerts, update_alerts
 
 
@@ -31,6 +32,22 @@ def test_the_fact_shuffles_admissions_once(spark):
     assert text.count("Exchange hashpartitioning") <= 2
 
 
+def large_plan(spark, build) -> str:
+    """The physical plan of ``build()`` when Spark takes no table for small by itself."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_task_holds_the_facts_rows_once(spark):
+    text = large_plan(spark, lambda: star.star_build(spark, data_dir("sf0.001")))
+    # One sort serves to find copies and to join the test results.
+    assert "HashAggregate" not in text and text.count(" Sort ") == 2
+
+
 def test_foreign_keys_read_each_table_once(spark):
     text = plan(quality.check_foreign_keys(spark, data_dir("sf0.001")))
     # The ids serve for the counts and for the samples, whose equal shuffles Spark runs once.
