@@ -48,6 +48,11 @@ def test_a_task_holds_the_facts_rows_once(spark):
     assert "HashAggregate" not in text and text.count(" Sort ") == 2
 
 
+def test_file_positions_need_no_shuffle_of_the_feed(spark):
+    feed = read_feed(spark, data_dir("sf0.001"))
+    assert "SortMergeJoin" not in large_plan(spark, lambda: ingest.with_file_position(feed))
+
+
 def test_foreign_keys_read_each_table_once(spark):
     text = plan(quality.check_foreign_keys(spark, data_dir("sf0.001")))
     # The ids serve for the counts and for the samples, whose equal shuffles Spark runs once.
