@@ -53,6 +53,17 @@ def test_file_positions_need_no_shuffle_of_the_feed(spark):
     assert "SortMergeJoin" not in large_plan(spark, lambda: ingest.with_file_position(feed))
 
 
+def test_a_batch_is_stored_and_not_held_in_memory(spark, tmp_out, monkeypatch):
+    feed = read_feed(spark, data_dir("sf0.001")).where("feed_file LIKE '%2019-01%'")
+
+    def refuse(*_):
+        raise AssertionError("rows are held in memory")
+
+    monkeypatch.setattr(type(feed), "persist", refuse)
+    incremental.merge_feed_batch(spark, feed, f"{tmp_out}/warehouse", 0)
+    assert incremental.read_table_state(spark, f"{tmp_out}/warehouse", "admission").count() > 0
+
+
 def test_foreign_keys_read_each_table_once(spark):
     text = plan(quality.check_foreign_keys(spark, data_dir("sf0.001")))
     # The ids serve for the counts and for the samples, whose equal shuffles Spark runs once.
