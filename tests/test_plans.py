@@ -53,6 +53,12 @@ def test_file_positions_need_no_shuffle_of_the_feed(spark):
     assert "SortMergeJoin" not in large_plan(spark, lambda: ingest.with_file_position(feed))
 
 
+def test_delivered_records_are_not_shuffled_to_find_their_header(spark, tmp_out):
+    with open(f"{tmp_out}/a.csv", "w") as f:
+        f.write(",".join(FEED_FIELDS) + "\n")
+    assert "SortMergeJoin" not in large_plan(spark, lambda: read_feed_csv(spark, tmp_out))
+
+
 def test_a_batch_is_stored_and_not_held_in_memory(spark, tmp_out, monkeypatch):
     feed = read_feed(spark, data_dir("sf0.001")).where("feed_file LIKE '%2019-01%'")
 
