@@ -130,7 +130,7 @@ FEATURES = pa.struct([("columns", pa.list_(pa.int32())), ("values", pa.list_(pa.
 
 
 def labelled_features(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """Feature vectors of at most ``max_rows`` labelled documents, chosen by a hash of their id."""
+    """N-grams and their values of at most ``max_rows`` labelled documents, chosen by a hash of their id."""
     chosen = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
         .groupBy("doc_id")
@@ -142,15 +142,26 @@ def labelled_features(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
     of_class = Window.partitionBy("quality", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = chosen.withColumn("held_out", F.row_number().over(of_class) % 5 == 2)
     features = F.arrow_udf(struct_udf(_features, FEATURES, BLOCK_BYTES), "columns array<int>, values array<double>")
-    vector = F.udf(lambda c, v: Vectors.sparse(2 << BITS, c, v), VectorUDT())
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("quality", "toxic", "held_out", features("text").alias("f"))
-        .select("quality", "toxic", "held_out", vector("f.columns", "f.values").alias("features"))
+        .select("quality", "toxic", "held_out", "f.columns", "f.values")
     )
 
 
+def as_vectors(features: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``features`` as vectors over the columns that occur in them, and these columns.
+
+    The fit keeps dozens of vectors of this length on the driver.  A column that
+    never occurs gets no weight, so leaving it out changes nothing but their size.
+    """
+    occurring = features.select(F.explode("columns").alias("column")).distinct().toArrow()["column"].to_numpy()
+    columns = np.union1d(occurring, [0]).astype(np.int32)  # never empty, as a fit needs a column
+    vector = F.udf(lambda c, v: Vectors.sparse(len(columns), np.searchsorted(columns, c), v), VectorUDT())
+    return features.select("quality", "toxic", "held_out", vector("columns", "values").alias("features")), columns
+
+
 def calibrated(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the log-odds of ``good`` as a line of the score, by Newton's method."""
     middle, spread = scores.mean(), scores.std() or 1.0
@@ -168,25 +179,34 @@ def calibrated(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(line[0] / spread), float(line[1] - line[0] * middle / spread)
 
 
-def fit(features: DataFrame, label: str) -> LinearModel:
+def fit(features: DataFrame, columns: np.ndarray, label: str) -> LinearModel:
     """Fit on four fifths of the rows and calibrate on the rest."""
     model = LogisticRegression(
         labelCol=label, regParam=L1_PENALTY, elasticNetParam=1.0, standardization=False, maxIter=25, tol=1e-4
     ).fit(features.where("NOT held_out"))
     scored = model.transform(features.where("held_out")).select(label, vector_to_array("rawPrediction")[1].alias("score")).toArrow()
     slope, offset = calibrated(scored["score"].to_numpy(), scored[label].to_numpy())
-    return LinearModel(model.coefficients.toArray(), slope, offset + slope * float(model.intercept))
+    # Every step of the fit leaves vectors and broadcasts behind on the driver, whose heap would grow with each fit.
+    features.sparkSession._jvm.System.gc()
+    weights = np.zeros(2 << BITS)
+    weights[columns] = model.coefficients.toArray()
+    return LinearModel(weights, slope, offset + slope * float(model.intercept))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> dict[str, LinearModel | None]:
     """A model for each label; None if the labelled rows that train or calibrate it lack a class."""
-    features = labelled_features(docs, labels, max_rows).repartition(3).persist()
+    known = labelled_features(docs, labels, max_rows).repartition(3).persist()
     try:
-        found = features.select("held_out", "quality", "toxic").distinct().collect()
+        found = known.select("held_out", "quality", "toxic").distinct().collect()
         seen = {label: {(r.held_out, r[label]) for r in found} for label in ("quality", "toxic")}
-        return {label: fit(features, label) if len(kinds) == 4 else None for label, kinds in seen.items()}
+        features, columns = as_vectors(known)
+        features.persist()
+        try:
+            return {label: fit(features, columns, label) if len(kinds) == 4 else None for label, kinds in seen.items()}
+        finally:
+            features.unpersist()
     finally:
-        features.unpersist()
+        known.unpersist()
 
 
 def assess(spark: SparkSession, models: dict[str, LinearModel | None], text: Column) -> Column:
